@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_ROOT_CONF = "vesta.output.root"
+OUTPUT_ROOT_CONF = "spark.vesta.output.root"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -22,7 +22,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def output_root(spark: SparkSession) -> str:
     """Shared folder under which jobs write their layers.
 
-    ``vesta.output.root`` when set, else a ``vesta`` folder under the session's
+    ``spark.vesta.output.root`` when set, else a ``vesta`` folder under the session's
     warehouse directory, which on a cluster is shared storage.
     """
     root = spark.conf.get(OUTPUT_ROOT_CONF, None)
