@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vesta.functions.hashing import md5_mod
 from vesta.functions.text import join_labels
 from vesta.operators.encoding import category_stats, fit_numeric_prep, one_hot
-from vesta.operators.ordered import positions
+from vesta.operators import sampling
 from vesta.operators.stats import column_profile, exact_quantiles, long_format
 from vesta.sources.tables import read_table
 
@@ -165,30 +165,14 @@ def feature_matrix(df: DataFrame, fit_on: DataFrame | None = None) -> DataFrame:
     return df.select(ID, F.array(*prep.feature_columns(), *onehots).alias("features"))
 
 
-def _order_key(seed: int):
-    return F.xxhash64(F.lit(seed), F.col(ID))
-
-
 def stratified_split(df: DataFrame, test_fraction: float = 0.25, seed: int = 42) -> DataFrame:
-    """Per label value, round-half-up(test_fraction x class rows) rows go to test.
+    """Per label value, round-half-up(test_fraction x class rows) rows go to test."""
+    return sampling.stratified_split(df.select(ID, LABEL), ID, LABEL, test_fraction, seed)
 
-    Rows are ordered by a seeded hash of the id within each class (positions are
-    computed range-partitioned, not in one task), so the choice is the same on
-    any cluster or partitioning.
-    """
-    base = df.select(ID, LABEL, _order_key(seed).alias("_h"))
-    ranked = positions(base, ["_h", ID], [LABEL], name="_pos")
-    sizes = df.groupBy(LABEL).agg(F.count("*").alias("_n"))  # one row per class
-    j = ranked.join(F.broadcast(sizes), LABEL)
-    n_test = F.floor(F.col("_n") * F.lit(test_fraction) + F.lit(0.5))
-    return j.select(ID, LABEL, F.when(F.col("_pos") < n_test, "test").otherwise("train")
-                    .alias("split"))
-
-
-def stratified_folds(df: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
-    base = df.select(ID, LABEL, _order_key(seed + 1).alias("_h"))
-    ranked = positions(base, ["_h", ID], [LABEL], name="_pos")
-    return ranked.select(ID, LABEL, F.pmod(F.col("_pos"), F.lit(k)).cast("int").alias("fold"))
+
+def stratified_folds(df: DataFrame, k: int = 5, seed: int = 43) -> DataFrame:
+    """Shuffled, class-balanced fold ids 0..k-1."""
+    return sampling.stratified_folds(df.select(ID, LABEL), ID, LABEL, k, seed)
 
 
 def _credit(spark, base_dir):

@@ -41,10 +41,15 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    When the session names none, a ``_checkpoints`` folder under the output root
+    is used and set on the session.
+    """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set for this session")
+        d = os.path.join(output_root(spark), "_checkpoints")
+        spark.sparkContext.setCheckpointDir(d)
     return d
 
 
