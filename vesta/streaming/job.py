@@ -68,7 +68,7 @@ class StreamJob:
                 *M.COORDS, "broker_time", "erro", "msg_value")
             _write_batch(dl, self.path("dead_letters"), batch_id)
 
-            decoded = classified.filter(F.col("erro").isNull()).select(*M._decoded_columns())
+            decoded = M.accepted(classified)
             first = M.first_arrivals(decoded)
             seen = _earlier(spark, self.path("enriched"), batch_id)
             if seen is not None:

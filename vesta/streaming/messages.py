@@ -43,12 +43,18 @@ def read_topic(spark: SparkSession, tables_dir: str, stream: bool = False,
     return r.parquet(tables_dir)
 
 
-def _field(v: Column, name: str, t: str = "variant") -> Column:
-    return F.try_variant_get(v, f"$.{name}", t)
+# Every message field is parsed as a variant so its JSON type stays visible.
+FIELDS_SCHEMA = ("txn_id variant, usr variant, cat variant, val variant, ts variant, "
+                 "src variant, pid variant, seq variant")
 
 
-def _type_of(v: Column, name: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
+def _get(name: str, t: str) -> Column:
+    return F.try_variant_get(F.col(f"_j.{name}"), "$", t)
+
+
+def _type_of(name: str) -> Column:
+    """JSON type of a field: NULL when absent, VOID for JSON null."""
+    return F.schema_of_variant(F.col(f"_j.{name}"))
 
 
 def classify(messages: DataFrame) -> DataFrame:
@@ -57,42 +63,46 @@ def classify(messages: DataFrame) -> DataFrame:
     erro: ParseError (not a JSON object), ValueError (val, txn_id, usr or ts absent
     or null), TypeError (val not a JSON number, or ts not an integer), else NULL.
     """
-    v = F.try_parse_json("msg_value")
-    parsed = messages.withColumn("_v", v)
-    is_obj = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
-    vv = F.col("_v")
-    # Absent fields have no type; JSON null has type VOID.
+    parsed = messages.select("*", F.from_json("msg_value", FIELDS_SCHEMA).alias("_j"),
+                             F.json_object_keys("msg_value").isNotNull().alias("_obj"))
     missing = F.lit(False)
     for name in ["val", "txn_id", "usr", "ts"]:
-        missing = missing | (F.coalesce(_type_of(vv, name), F.lit("VOID")) == "VOID")
-    bad_type = ~_type_of(vv, "val").rlike(_NUMBER) | ~_type_of(vv, "ts").rlike(_INTEGER)
-    erro = (F.when(~is_obj, "ParseError").when(missing, "ValueError")
+        missing = missing | (F.coalesce(_type_of(name), F.lit("VOID")) == "VOID")
+    bad_type = ~_type_of("val").rlike(_NUMBER) | ~_type_of("ts").rlike(_INTEGER)
+    erro = (F.when(~F.col("_obj"), "ParseError").when(missing, "ValueError")
              .when(bad_type, "TypeError"))
     return parsed.withColumn("erro", erro)
 
 
 def _decoded_columns() -> list[Column]:
-    vv = F.col("_v")
     return [*[F.col(c) for c in ["topic", "kpartition", "koffset", "broker_time", "msg_key"]],
-            _field(vv, "txn_id", "string").alias("txn_id"),
-            _field(vv, "usr", "string").alias("usr"),
-            _field(vv, "cat", "string").alias("cat"),
-            _field(vv, "val", "double").alias("val"),
-            F.timestamp_millis(_field(vv, "ts", "bigint")).alias("event_time"),
-            _field(vv, "src", "string").alias("src"),
-            _field(vv, "pid", "string").alias("pid"),
-            _field(vv, "seq", "bigint").alias("seq")]
+            _get("txn_id", "string").alias("txn_id"), _get("usr", "string").alias("usr"),
+            _get("cat", "string").alias("cat"), _get("val", "double").alias("val"),
+            F.timestamp_millis(_get("ts", "bigint")).alias("event_time"),
+            _get("src", "string").alias("src"), _get("pid", "string").alias("pid"),
+            _get("seq", "bigint").alias("seq")]
+
+
+def accepted(classified: DataFrame) -> DataFrame:
+    """The typed columns of accepted messages.
+
+    Written as ``inline`` of a one-element (or empty) array rather than a filter:
+    a filter on the error column would be pushed below the parse and re-parse
+    the JSON once per referenced field, while a generator keeps one parse.
+    """
+    row = F.when(F.col("erro").isNull(), F.array(F.struct(*_decoded_columns())))
+    return classified.select(F.inline(row))
 
 
 def decode(messages: DataFrame) -> DataFrame:
     """Valid messages as typed columns with their topic coordinates (replays kept)."""
-    return classify(messages).filter(F.col("erro").isNull()).select(*_decoded_columns())
+    return accepted(classify(messages))
 
 
 def dead_letter_routing(messages: DataFrame) -> DataFrame:
     """Every message with its error kind; accepted ones carry val x 1.1."""
     c = classify(messages)
-    val = _field(F.col("_v"), "val", "double")
+    val = _get("val", "double")
     return c.select(*COORDS, "broker_time", "erro",
                     F.when(F.col("erro").isNull(), val * 1.1).alias("valor_processado"),
                     F.when(F.col("erro").isNotNull(), F.col("msg_value")).alias("payload"))
@@ -160,13 +170,16 @@ def alert_summary(alerts: DataFrame) -> DataFrame:
 
 
 def running_totals(messages: DataFrame) -> DataFrame:
-    """Messages that parse as JSON objects, their amount total and mean (one row)."""
+    """Messages that parse as JSON objects, their amount total and mean (one row).
+
+    One aggregate with conditional terms, so the JSON is parsed once per message.
+    """
     c = classify(messages)
-    is_obj = F.col("erro").isNull() | (F.col("erro") != "ParseError")
-    number = _type_of(F.col("_v"), "val").rlike(_NUMBER)
-    amount = F.when(number, _field(F.col("_v"), "val", "double")).otherwise(F.lit(0.0))
-    g = c.filter(is_obj).agg(F.count("*").alias("mensagens"),
-                             F.coalesce(F.sum(amount), F.lit(0.0)).alias("valor_total"))
+    is_obj = F.col("_obj")
+    number = F.coalesce(_type_of("val").rlike(_NUMBER), F.lit(False))
+    amount = F.when(is_obj & number, _get("val", "double")).otherwise(F.lit(0.0))
+    g = c.agg(F.count_if(is_obj).alias("mensagens"),
+              F.coalesce(F.sum(amount), F.lit(0.0)).alias("valor_total"))
     return g.withColumn("valor_medio", F.try_divide(F.col("valor_total"), F.col("mensagens")))
 
 
