@@ -79,3 +79,7 @@ def run_lateness_classification(spark, base_dir):
 def run_watermarked_window_totals(spark, base_dir):
     u = _unique(spark, base_dir)
     return W.watermarked_totals(W.classify_lateness(u), u)
+
+
+def run_lateness_status_totals(spark, base_dir):
+    return W.lateness_totals(W.classify_lateness(_unique(spark, base_dir)))
