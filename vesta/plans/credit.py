@@ -288,3 +288,19 @@ def decisions(scored: DataFrame, prob_col: str, threshold: float = 0.06,
         F.when(pred == 1, "revisao_manual_obrigatoria").otherwise("seguir_politica_de_credito")
          .alias("recommended_action"),
         F.lit(model_version).alias("model_version"), F.lit(TARGET_VERSION).alias("target_version"))
+
+
+# Reference SQL (DuckDB) for the fitted category table.
+CATEGORY_ENCODINGS_SQL = """
+WITH l AS (
+  SELECT 'canal_aquisicao' AS "column", canal_aquisicao AS category, default_90d AS t
+    FROM credit_applications
+  UNION ALL SELECT 'regiao', regiao, default_90d FROM credit_applications
+  UNION ALL SELECT 'tipo_produto', tipo_produto, default_90d FROM credit_applications),
+g AS (SELECT "column", category, count(*) AS contagem, avg(t) AS media_alvo
+      FROM l WHERE category IS NOT NULL GROUP BY ALL)
+SELECT "column", category,
+       (dense_rank() OVER (PARTITION BY "column" ORDER BY category COLLATE C) - 1)::INT AS label,
+       contagem, contagem / sum(contagem) OVER (PARTITION BY "column") AS frequencia, media_alvo
+FROM g
+"""

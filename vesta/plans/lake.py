@@ -616,3 +616,107 @@ def run_approx_amount_quartiles(spark: SparkSession, base_dir: str) -> DataFrame
 
 def run_exact_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return exact_amount_quantiles(Lake(spark, base_dir).sales())
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_NUM = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"
+_INT = r"'^[+-]?[0-9]+$'"
+
+
+def _i(c, t="BIGINT"):
+    return f"CASE WHEN regexp_full_match(trim({c}), {_INT}) THEN TRY_CAST(trim({c}) AS {t}) END"
+
+
+def _d(c):
+    return f"CASE WHEN regexp_full_match(trim({c}), {_NUM}) THEN TRY_CAST(trim({c}) AS DOUBLE) END"
+
+
+def _title(c):
+    return (f"array_to_string(list_transform(string_split(lower(trim({c})), ' '), "
+            f"lambda w: upper(w[1]) || w[2:]), ' ')")
+
+
+ENRICHED_SALES_SQL = f"""
+WITH s AS (
+  SELECT {_i('id_venda')} AS id_venda, {_i('id_cliente')} AS id_cliente,
+         {_i('id_produto')} AS id_produto,
+         CASE WHEN regexp_full_match(data_venda, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+              THEN TRY_CAST(TRY_STRPTIME(data_venda, '%Y-%m-%d') AS DATE) END AS data_venda,
+         {_i('quantidade', 'INTEGER')} AS quantidade, {_d('valor_total')} AS valor_total,
+         {_i('id_loja')} AS id_loja, {_i('id_vendedor')} AS id_vendedor,
+         {_d('preco_unitario')} AS preco_unitario,
+         {_i('desconto_percentual', 'INTEGER')} AS desconto_percentual,
+         trim(forma_pagamento) AS forma_pagamento, trim(canal_venda) AS canal_venda,
+         trim(status_venda) AS status_venda
+  FROM vendas_raw),
+rs AS (SELECT * FROM s WHERE id_venda IS NOT NULL AND valor_total >= 0),
+c AS (
+  SELECT data.id_cliente AS id_cliente,
+         arg_max(data, commit_timestamp) AS d
+  FROM customer_cdc WHERE Op IN ('I', 'U') AND data.id_cliente IS NOT NULL GROUP BY 1),
+rc AS (SELECT id_cliente, {_title('d.nome_cliente')} AS nome_cliente, trim(d.segmento) AS segmento,
+              {_title('d.cidade')} AS cidade, upper(trim(d.estado)) AS estado FROM c),
+rp AS (SELECT {_i('id_produto')} AS id_produto, trim(nome_produto) AS nome_produto,
+              trim(categoria) AS categoria, trim(marca) AS marca FROM produtos_raw
+       WHERE {_i('id_produto')} IS NOT NULL),
+rl AS (SELECT {_i('id_loja')} AS id_loja, trim(nome_loja) AS nome_loja,
+              {_title('cidade')} AS cidade, upper(trim(estado)) AS estado FROM lojas_raw
+       WHERE {_i('id_loja')} IS NOT NULL),
+rv AS (SELECT {_i('id_vendedor')} AS id_vendedor FROM vendedores_raw
+       WHERE {_i('id_vendedor')} IS NOT NULL),
+e AS (
+  SELECT rs.id_venda, rs.data_venda, strftime(rs.data_venda, '%Y-%m') AS ano_mes, rs.quantidade,
+         rs.valor_total, rs.canal_venda, rs.status_venda,
+         rc.id_cliente, rc.nome_cliente, rc.segmento, rc.cidade AS cidade_cliente,
+         rc.estado AS estado_cliente, rp.categoria, rp.nome_produto,
+         rl.id_loja, rl.nome_loja, rl.cidade AS cidade_loja, rl.estado AS estado_loja
+  FROM rs LEFT JOIN rc ON rs.id_cliente = rc.id_cliente
+          LEFT JOIN rp ON rs.id_produto = rp.id_produto
+          LEFT JOIN rl ON rs.id_loja = rl.id_loja
+          LEFT JOIN rv ON rs.id_vendedor = rv.id_vendedor),
+done AS (SELECT * FROM e WHERE status_venda = 'Concluída')
+"""
+
+_MONEY = "round(sum(CAST(valor_total AS DECIMAL(28,6))), 2)::DOUBLE"
+# Means in integer cents, rounded half up (amounts are non-negative with 2 decimals).
+_MEAN = ("((2 * sum(CAST(round(valor_total * 100) AS HUGEINT)) + count(valor_total))"
+         " // (2 * count(valor_total)) / 100.0)::DOUBLE")
+
+MONTHLY_CATEGORY_REVENUE_SQL = ENRICHED_SALES_SQL + f"""
+SELECT ano_mes, categoria, count(DISTINCT id_venda) AS total_vendas,
+       sum(quantidade)::BIGINT AS itens_vendidos, {_MONEY} AS faturamento_total,
+       {_MEAN} AS ticket_medio
+FROM done GROUP BY ano_mes, categoria
+"""
+
+STORE_PERFORMANCE_SQL = ENRICHED_SALES_SQL + f"""
+SELECT id_loja, nome_loja, cidade_loja, estado_loja, count(DISTINCT id_venda) AS total_vendas,
+       {_MONEY} AS faturamento_total, {_MEAN} AS ticket_medio
+FROM done GROUP BY ALL
+"""
+
+CHANNEL_PERFORMANCE_SQL = ENRICHED_SALES_SQL + f"""
+SELECT canal_venda, count(DISTINCT id_venda) AS total_vendas, {_MONEY} AS faturamento,
+       {_MEAN} AS ticket_medio
+FROM done GROUP BY canal_venda
+"""
+
+STATE_REVENUE_SQL = ENRICHED_SALES_SQL + f"""
+SELECT estado_cliente, count(DISTINCT id_cliente) AS clientes, {_MONEY} AS faturamento
+FROM done GROUP BY estado_cliente
+"""
+
+CUSTOMER_360_SQL = ENRICHED_SALES_SQL + f"""
+SELECT id_cliente, nome_cliente, segmento, cidade_cliente, estado_cliente,
+       count(DISTINCT id_venda) AS quantidade_compras, {_MONEY} AS faturamento_cliente,
+       {_MEAN} AS ticket_medio, max(data_venda) AS ultima_compra
+FROM done GROUP BY ALL
+"""
+
+STATUS_SHARE_SQL = ENRICHED_SALES_SQL + """
+SELECT status_venda, count(*) AS total_vendas,
+       round(CAST(count(*) * 100 AS DECIMAL(38,6)) / sum(count(*)) OVER (), 2)::DOUBLE
+         AS percentual
+FROM e GROUP BY status_venda
+"""

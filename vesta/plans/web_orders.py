@@ -79,3 +79,18 @@ def run_web_orders_cleanse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_web_order_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     return order_kpis(web_orders_cleanse(read_table(spark, base_dir, "web_orders")))
+
+
+# Reference SQL (DuckDB) for the KPI table.
+WEB_ORDER_KPIS_SQL = """
+WITH v AS (
+  SELECT DISTINCT id_pedido, data_pedido, cliente_nome, cliente_email, categoria, valor_total,
+         upper(trim(estado_entrega)) AS estado_entrega
+  FROM web_orders
+  WHERE id_pedido IS NOT NULL AND cliente_nome IS NOT NULL AND valor_total > 0
+    AND contains(cliente_email, '@') AND data_pedido <= '2026-01-20')
+SELECT 'estado' AS dimensao, estado_entrega AS valor, sum(valor_total) AS total_vendas,
+       avg(valor_total) AS ticket_medio, count(*) AS qtd_pedidos FROM v GROUP BY estado_entrega
+UNION ALL
+SELECT 'categoria', categoria, sum(valor_total), NULL, NULL FROM v GROUP BY categoria
+"""

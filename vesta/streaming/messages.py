@@ -198,3 +198,17 @@ def partition_lag(messages: DataFrame, cutoff: str = "2026-03-05 00:00:00") -> D
     return g.join(lag, ["topic", "kpartition"], "left").select(
         "topic", "kpartition", "mensagens", "log_end_offset", "committed_offset",
         F.coalesce("lag", F.lit(0)).cast("bigint").alias("lag"))
+
+
+# Reference SQL (DuckDB) for the partition lag report.
+PARTITION_LAG_SQL = """
+WITH g AS (
+  SELECT topic, kpartition, count(*) AS mensagens, max(koffset) + 1 AS log_end_offset,
+         coalesce(max(koffset) FILTER (WHERE broker_time < TIMESTAMP '2026-03-05 00:00:00') + 1,
+                  min(koffset)) AS committed_offset
+  FROM txn_messages GROUP BY topic, kpartition)
+SELECT g.topic, g.kpartition, mensagens, log_end_offset, committed_offset,
+       (SELECT count(*) FROM txn_messages m WHERE m.topic = g.topic
+          AND m.kpartition = g.kpartition AND m.koffset >= g.committed_offset) AS lag
+FROM g
+"""
