@@ -103,3 +103,25 @@ def test_stream_job_equals_batch_and_restart_changes_nothing(spark, small, scrat
     assert first["window_metrics"] == queries.run_tumbling_window_metrics(spark, small).count()
     assert first["dead_letters"] == queries.run_dead_letter_routing(spark, small) \
         .filter(F.col("erro").isNotNull()).count()
+
+
+def test_lateness_stream_keeps_the_maximum_across_batches(spark, scratch):
+    import os
+
+    from vesta.streaming import stateful
+
+    secs = [100, 95, 94, 59, 150, 61, 151, 62]
+    rows = [("topic", f"x{i}", 0, i, T0 + dt.timedelta(seconds=s)) for i, s in enumerate(secs)]
+    schema = "topic string, txn_id string, kpartition int, koffset long, event_time timestamp"
+    src = os.path.join(scratch, "lateness-src")
+    spark.createDataFrame(rows[:4], schema).coalesce(1).write.mode("overwrite").parquet(src + "/a")
+    spark.createDataFrame(rows[4:], schema).coalesce(1).write.mode("overwrite").parquet(src + "/b")
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(src))
+    out = os.path.join(scratch, "lateness-out")
+    q = (stateful.lateness_stream(stream).writeStream.format("parquet")
+         .option("checkpointLocation", os.path.join(scratch, "lateness-ckpt"))
+         .trigger(availableNow=True).start(out))
+    q.awaitTermination()
+    got = [r.estado for r in spark.read.parquet(out).orderBy("koffset").collect()]
+    assert got == ["ON_TIME", "ON_TIME", "LATE", "DROPPED", "ON_TIME", "LATE", "ON_TIME", "DROPPED"]
