@@ -304,3 +304,17 @@ SELECT "column", category,
        contagem, contagem / sum(contagem) OVER (PARTITION BY "column") AS frequencia, media_alvo
 FROM g
 """
+
+DATA_SUMMARY_SQL = """
+SELECT count(*) AS rows, 23 AS columns,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM credit_applications))
+         AS duplicate_rows,
+       count(*) - count(DISTINCT id_cliente) AS duplicate_ids,
+       count(*) FILTER (WHERE default_90d = 1) AS positives,
+       count(*) FILTER (WHERE default_90d = 1) / count(*) AS positive_rate,
+       (SELECT sum(n) FROM (SELECT count(*) - count(COLUMNS(*)) AS n FROM credit_applications)
+          UNPIVOT (n FOR c IN (COLUMNS(*))))::BIGINT AS missing_values,
+       count(*) - count(renda_mensal) AS missing_renda,
+       count(*) - count(tempo_emprego_anos) AS missing_tempo_emprego
+FROM credit_applications
+"""

@@ -212,3 +212,20 @@ SELECT g.topic, g.kpartition, mensagens, log_end_offset, committed_offset,
           AND m.kpartition = g.kpartition AND m.koffset >= g.committed_offset) AS lag
 FROM g
 """
+
+# Reference SQL (DuckDB) for the per-producer dedup report; validity is checked with
+# DuckDB's own JSON type functions.
+DEDUP_REPORT_SQL = """
+WITH v AS (
+  SELECT msg_value AS m FROM txn_messages
+  WHERE json_valid(msg_value) AND json_type(msg_value) = 'OBJECT'
+    AND json_type(msg_value, '$.val') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+    AND coalesce(json_type(msg_value, '$.txn_id'), 'NULL') <> 'NULL'
+    AND coalesce(json_type(msg_value, '$.usr'), 'NULL') <> 'NULL'
+    AND json_type(msg_value, '$.ts') IN ('UBIGINT', 'BIGINT')),
+d AS (SELECT json_extract_string(m, '$.pid') AS pid, json_extract_string(m, '$.txn_id') AS t FROM v)
+SELECT pid, count(*) AS mensagens, count(DISTINCT t) AS unicas,
+       count(*) - count(DISTINCT t) AS duplicadas,
+       round(100.0 * (count(*) - count(DISTINCT t)) / count(*), 1) AS taxa_duplicacao
+FROM d GROUP BY pid
+"""
