@@ -210,3 +210,35 @@ def run_gold_category_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_gold_state_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     return gold_state_segment(run_silver_sales(spark, base_dir),
                               run_silver_customers(spark, base_dir))
+
+
+# Reference SQL (DuckDB) for the current-state table, using DuckDB's JSON functions.
+SALES_CURRENT_STATE_SQL = r"""
+WITH e AS (SELECT CAST(raw_event AS JSON) AS j FROM sale_change_log WHERE json_valid(raw_event)),
+r AS (
+  SELECT TRY_CAST(regexp_extract(json_extract_string(j, '$.dynamodb.Keys.pk.S'),
+                                 '^VENDA#(\d+)$', 1) AS BIGINT) AS id,
+         json_extract_string(j, '$.eventName') AS ev,
+         TRY_CAST(json_extract(j, '$.dynamodb.ApproximateCreationDateTime') AS DOUBLE) AS t,
+         TRY_CAST(json_extract_string(j, '$.dynamodb.SequenceNumber') AS DECIMAL(38,0)) AS sq,
+         json_extract(j, '$.dynamodb.NewImage') AS img
+  FROM e),
+l AS (SELECT id, arg_max(struct_pack(ev := ev, img := img), struct_pack(t := t, sq := sq)) AS x
+      FROM r WHERE id IS NOT NULL GROUP BY id),
+items AS (
+  SELECT id, unnest(CAST(json_extract(x.img, '$.itens.L') AS JSON[])) AS it FROM l)
+SELECT l.id AS id_venda,
+       json_extract_string(x.img, '$.data_venda.S') AS data_venda,
+       json_extract_string(x.img, '$.estado.S') AS estado,
+       TRY_CAST(json_extract_string(x.img, '$.id_cliente.N') AS BIGINT) AS id_cliente,
+       json_extract_string(x.img, '$.cupom.S') AS cupom,
+       json_extract_string(x.img, '$.origem.S') AS origem,
+       json_extract_string(x.img, '$.status_bruto.S') AS status_bruto,
+       coalesce(json_array_length(x.img, '$.itens.L'), 0)::INT AS n_itens,
+       coalesce((SELECT round(sum(coalesce(
+                   CAST(TRY_CAST(json_extract_string(it, '$.M.quantidade.N') AS INT) AS DECIMAL(28,6))
+                 * CAST(TRY_CAST(json_extract_string(it, '$.M.preco_unitario.N') AS DOUBLE)
+                        AS DECIMAL(28,6)), 0)), 2)
+                 FROM items WHERE items.id = l.id), 0)::DOUBLE AS valor_bruto
+FROM l WHERE x.ev <> 'REMOVE'
+"""
