@@ -47,6 +47,12 @@ REQUEST_BOUNDS = [
     ("possui_avalista", 0, True, 1, True, False),
 ]
 BINARY_FIELDS = {"autonomo", "possui_avalista"}
+# Order in which failing request fields are reported.
+CONTRACT_ORDER = ["idade", "renda_mensal", "tempo_emprego_anos", "score_credito",
+                  "valor_solicitado", "juros_mensal_pct", "utilizacao_credito", "autonomo",
+                  "possui_avalista", "prazo_meses", "qtde_cartoes", "qtde_contratos_abertos",
+                  "inadimplencias_anteriores", "reclamacoes_6m", "dias_atraso_max_12m",
+                  "canal_aquisicao", "regiao", "tipo_produto"]
 REQUEST_FIELDS = ["idade"] + NUMERIC_FEATURES + list(CATEGORIES)
 
 
@@ -105,7 +111,7 @@ def record_contract(df: DataFrame) -> DataFrame:
     checks = [(~_field_ok(*b), b[0]) for b in REQUEST_BOUNDS]
     checks += [(~F.coalesce(F.col(c).isin(*vals), F.lit(False)), c)
                for c, vals in CATEGORIES.items()]
-    order = {f: i for i, f in enumerate(REQUEST_FIELDS)}
+    order = {f: i for i, f in enumerate(CONTRACT_ORDER)}
     checks.sort(key=lambda x: order[x[1]])
     violations = join_labels(checks)
     return df.select(ID, violations.isNull().alias("valid"), violations.alias("violations"))
@@ -274,8 +280,20 @@ MODEL_VERSION = "credit-default-1"
 TARGET_VERSION = "default_90d"
 
 
-def decisions(scored: DataFrame, prob_col: str, threshold: float = 0.06,
-              model_version: str = MODEL_VERSION) -> DataFrame:
+def stamped_decisions(scored: DataFrame, prob_col: str, threshold: float = 0.06,
+                      model_version: str = MODEL_VERSION) -> DataFrame:
+    """Decisions with the model and target versions, as written to the decision sink."""
+    return decisions(scored, prob_col, threshold).select(
+        "*", F.lit(model_version).alias("model_version"),
+        F.lit(TARGET_VERSION).alias("target_version"))
+
+
+def reject_unknown_fields(requests: DataFrame, json_col: str = "request") -> DataFrame:
+    """Scoring requests that carry fields outside the request contract."""
+    return requests.filter(F.size(unknown_fields(json_col)) > 0)
+
+
+def decisions(scored: DataFrame, prob_col: str, threshold: float = 0.06) -> DataFrame:
     """Risk band and action per application from its default probability."""
     p = F.col(prob_col)
     t = F.lit(float(threshold))
@@ -286,8 +304,7 @@ def decisions(scored: DataFrame, prob_col: str, threshold: float = 0.06,
         ID, F.round(p, 6).alias("default_probability"), t.alias("threshold"),
         band.alias("risk_band"), pred.alias("predicted_default"),
         F.when(pred == 1, "revisao_manual_obrigatoria").otherwise("seguir_politica_de_credito")
-         .alias("recommended_action"),
-        F.lit(model_version).alias("model_version"), F.lit(TARGET_VERSION).alias("target_version"))
+         .alias("recommended_action"))
 
 
 # Reference SQL (DuckDB) for the fitted category table.
