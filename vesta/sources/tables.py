@@ -14,9 +14,33 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one landed table ``<base_dir>/<name>.parquet``; fail naming it when missing."""
     path = os.path.join(base_dir, f"{name}.parquet")
     try:
-        return spark.read.parquet(path)
+        df = spark.read.parquet(path)
     except Exception as exc:  # AnalysisException: path does not exist
         raise FileNotFoundError(f"input table '{name}' is missing at {path}") from exc
+    return spread_small_input(df, path)
+
+
+def _size_of(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(hpath).getLength()
+
+
+def spread_small_input(df: DataFrame, path: str, min_bytes_per_core: int = 512 * 1024) -> DataFrame:
+    """Round-robin a scan that has fewer splits than the cluster has cores.
+
+    A large input already has many splits and is returned unchanged, and so is an
+    input too small to repay a shuffle. In between (a file of a few row groups),
+    every later stage would otherwise run on one or two cores. Filters and column
+    pruning still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    if _size_of(df.sparkSession, path) < cores * min_bytes_per_core:
+        return df
+    return df.repartition(cores)
 
 
 def output_root(spark: SparkSession) -> str:

@@ -35,8 +35,10 @@ def read_topic(spark: SparkSession, tables_dir: str, stream: bool = False,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic dump as a batch or as a file stream from the earliest offset."""
     if not stream:
-        return spark.read.schema(TOPIC_SCHEMA).parquet(
-            os.path.join(tables_dir, "txn_messages.parquet"))
+        from vesta.sources.tables import spread_small_input
+
+        path = os.path.join(tables_dir, "txn_messages.parquet")
+        return spread_small_input(spark.read.schema(TOPIC_SCHEMA).parquet(path), path)
     r = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", "txn_messages.parquet")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -45,7 +47,9 @@ def read_topic(spark: SparkSession, tables_dir: str, stream: bool = False,
 
 # Every message field is parsed as a variant so its JSON type stays visible.
 FIELDS_SCHEMA = ("txn_id variant, usr variant, cat variant, val variant, ts variant, "
-                 "src variant, pid variant, seq variant")
+                 "src variant, pid variant, seq variant, _corrupt string")
+# Text that is not one JSON object (broken JSON, arrays, scalars) lands here.
+_CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
 
 
 def _get(name: str, t: str) -> Column:
@@ -63,8 +67,9 @@ def classify(messages: DataFrame) -> DataFrame:
     erro: ParseError (not a JSON object), ValueError (val, txn_id, usr or ts absent
     or null), TypeError (val not a JSON number, or ts not an integer), else NULL.
     """
-    parsed = messages.select("*", F.from_json("msg_value", FIELDS_SCHEMA).alias("_j"),
-                             F.json_object_keys("msg_value").isNotNull().alias("_obj"))
+    j = F.from_json("msg_value", FIELDS_SCHEMA, _CORRUPT)
+    parsed = messages.select("*", j.alias("_j")).withColumn(
+        "_obj", F.col("msg_value").isNotNull() & F.col("_j._corrupt").isNull())
     missing = F.lit(False)
     for name in ["val", "txn_id", "usr", "ts"]:
         missing = missing | (F.coalesce(_type_of(name), F.lit("VOID")) == "VOID")
