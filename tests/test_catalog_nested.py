@@ -1,6 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
 
 from vesta.operators.nested import (audit_columns, flatten_structs, nested_to_json, strip_audit,
                                     union_by_name)

@@ -1,6 +1,5 @@
 import hashlib
 
-from pyspark.sql import functions as F
 
 from vesta.functions.hashing import key_hash, md5_mod
 from vesta.functions.money import money_avg, money_sum

@@ -80,7 +80,12 @@ class StreamJob:
             classified.unpersist()
 
         new = spark.read.parquet(self.path("enriched")).filter(F.col("_batch") == batch_id)
-        _write_batch(M.fraud_alerts(new), self.path("fraud_alerts"), batch_id)
+        alerts_df = M.fraud_alerts(new)
+        _write_batch(alerts_df, self.path("fraud_alerts"), batch_id)
+        # Keyed JSON copies for downstream consumers, keyed by user.
+        public = new.drop("_batch", "kpartition", "koffset")
+        _write_batch(M.topic_records(public, "user_id"), self.path("enriched_topic"), batch_id)
+        _write_batch(M.topic_records(alerts_df, "user_id"), self.path("alerts_topic"), batch_id)
 
         # Velocity: this batch's events against the same users' look-back window.
         everything = spark.read.parquet(self.path("enriched")).filter(F.col("_batch") <= batch_id)

@@ -163,6 +163,13 @@ def enrich(unique: DataFrame, keep_coordinates: bool = False) -> DataFrame:
     return unique.select(*cols)
 
 
+def topic_records(df: DataFrame, key: str) -> DataFrame:
+    """Rows as keyed JSON records (key, value), the shape a topic sink publishes; one
+    key always maps to one topic partition."""
+    return df.select(F.col(key).cast("string").alias("key"),
+                     F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("value"))
+
+
 def fraud_alerts(enriched: DataFrame) -> DataFrame:
     return enriched.filter(F.col("suspeita_fraude")).select(
         F.lit("FRAUDE_POTENCIAL").alias("alert_type"), "transaction_id", "user_id", "valor",
