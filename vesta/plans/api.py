@@ -18,6 +18,7 @@ from vesta.functions.numbers import lenient_double
 from vesta.functions.text import keep_phone_chars, one_line, title_case, trim_spaces, word_count
 from vesta.operators.dedup import latest_per_key
 from vesta.operators.quality import WARNING, Check, Rule, evaluate_gate, quality_scores, run_checks
+from vesta.sources.files import overwrite_one_partition
 from vesta.sources.tables import read_table
 
 PARENT_FIELD = {"posts": "userId", "todos": "userId", "comments": "postId"}
@@ -240,9 +241,7 @@ def daily_promotion(records: DataFrame, run_date: str = "2026-02-03",
         ok, failed = evaluate_gate(silver, rules)
         rows = silver.count()
         if ok and out_dir:
-            (silver.withColumn("load_date", F.lit(run_date)).write.mode("overwrite")
-                   .option("partitionOverwriteMode", "dynamic").partitionBy("load_date")
-                   .parquet(f"{out_dir}/{entity}"))
+            overwrite_one_partition(silver, f"{out_dir}/{entity}", "load_date", run_date)
         results.append((entity, rows, "PASS" if ok else "FAIL",
                         ", ".join(failed) if failed else None))
     return spark.createDataFrame(results, "entity string, linhas bigint, gate string, falhas string")
