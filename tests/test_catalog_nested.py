@@ -52,3 +52,29 @@ def test_catalog_tables_and_sql_over_views(spark):
         catalog.read_required(spark, ["default.vesta_catalog_test", "default.nope_table"])
     layers = catalog.layer_catalog(spark, ["vesta_layer_test"])
     assert layers.count() == 0
+
+
+def test_promote_layer_gates_and_replaces_the_day(spark, scratch):
+    import pytest
+
+    from vesta.operators.quality import GateFailed, Rule
+    from vesta.plans.layers import promote_layer
+
+    src, dst = os.path.join(scratch, "bronze-l"), os.path.join(scratch, "silver-l")
+    rows = [(1, "a", 1), (1, "b", 2), (2, "c", 1)]
+    df = spark.createDataFrame(rows, "id int, v string, seq int")
+    df.write.mode("overwrite").parquet(os.path.join(src, "load_date=2026-02-03"))
+    out = promote_layer(spark, src, dst, "2026-02-03", ["id"], ["seq"],
+                        rules=[Rule("min_count"), Rule("unique", "id")])
+    assert sorted((r.id, r.v) for r in out.collect()) == [(1, "b"), (2, "c")]
+    with pytest.raises(GateFailed):
+        promote_layer(spark, src, dst, "2026-02-03", [], [], rules=[Rule("unique", "id")])
+
+
+def test_impute_mode(spark):
+    from vesta.operators.encoding import fit_modes, impute_mode
+
+    df = spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "c string")
+    modes = fit_modes(df, ["c"])
+    assert modes == {"c": "b"}
+    assert [r.c for r in impute_mode(df, modes).collect()] == ["a", "b", "b", "b"]

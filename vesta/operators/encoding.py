@@ -98,3 +98,14 @@ def fit_numeric_prep(df: DataFrame, columns: Sequence[str]) -> NumericPrep:
             p = z / n
             means[f"{c}_missing"], stds[f"{c}_missing"] = p, ((p * (1 - p)) ** 0.5) or 1.0
     return NumericPrep(cols, medians, flagged, means, stds)
+
+
+def fit_modes(df: DataFrame, columns: Sequence[str]) -> dict:
+    """Most frequent non-NULL value per column (lowest value on ties), one aggregate."""
+    row = df.agg(*[F.mode(c, True).alias(c) for c in columns]).head()
+    return {c: row[c] for c in columns}
+
+
+def impute_mode(df: DataFrame, modes: dict) -> DataFrame:
+    """Fill NULL categories with the fitted training modes."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in modes.items()})

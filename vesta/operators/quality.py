@@ -164,3 +164,16 @@ def evaluate_gate(df: DataFrame, rules: list[Rule]) -> tuple[bool, list[str]]:
             failed.append(r.label)
             critical_failed = critical_failed or r.critical
     return (not critical_failed), failed
+
+
+def enforce_gate(df: DataFrame, rules: list[Rule], entity: str = "table") -> list[str]:
+    """Run the gate and raise ``GateFailed`` on a critical failure, before any write.
+
+    Returns the labels of failed non-critical rules. No rules means nothing to check.
+    """
+    if not rules:
+        return []
+    ok, failed = evaluate_gate(df, rules)
+    if not ok:
+        raise GateFailed(f"{entity}: critical rules failed: {', '.join(failed)}")
+    return failed
