@@ -51,3 +51,21 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
         square = 0.999 * square + 0.001 * gradient**2
         w = w - rate * (mean / (1 - 0.9**t)) / (np.sqrt(square / (1 - 0.999**t)) + 1e-8)
     return w
+
+
+def calibrate(margin: np.ndarray, label: np.ndarray) -> tuple[float, float]:
+    """Slope and shift that turn margins into log-odds of label 1 (Platt's method).
+
+    Leaves margins as they are when only one label occurs.
+    """
+    ones, zeros = (label == 1).sum(), (label == 0).sum()
+    if not ones or not zeros:
+        return 1.0, 0.0
+    target = np.where(label == 1, (ones + 1) / (ones + 2), 1 / (zeros + 2))
+    x, w = np.column_stack([margin, np.ones(len(margin))]), np.array([1.0, 0.0])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        slope = x.T @ (x * (p * (1 - p))[:, None]) + 1e-6 * np.eye(2)
+        step = np.linalg.solve(slope, x.T @ (target - p))
+        w = w + step / max(1, np.abs(step).max())
+    return (float(w[0]), float(w[1])) if w[0] > 0 else (1.0, 0.0)

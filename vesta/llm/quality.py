@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vesta.llm import flat_text as ft
 from vesta.llm.common import bounded_sample
-from vesta.llm.linear import fit_positive_unlabelled
+from vesta.llm.linear import calibrate, fit_positive_unlabelled
 
 _UPPER = np.zeros(256, bool)
 _UPPER[65:91] = True
@@ -77,17 +77,19 @@ def _binned(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [row.tobytes() for row in measures(batch.column("text"))]
-        yield pa.RecordBatch.from_arrays([batch.column("good"), pa.array(rows, pa.binary())],
-                                         ["good", "vector"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("good"), batch.column("quality"), pa.array(rows, pa.binary())],
+            ["good", "quality", "vector"])
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 6000) -> Model | None:
     """Fit on ``docs(doc_id, text)`` and ``labels(doc_id, quality)``.
 
     Uses about ``per_class`` trusted positives and as many unlabelled rows; the class prior
-    is the share of positives among all labels. None without any positive.
+    is the share of positives among all labels. Labels among the unlabelled rows serve only
+    to calibrate the score. None without any positive.
     """
-    marks = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    marks = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
     known = docs.select("doc_id").join(marks, "doc_id")
     prior = known.agg(F.avg("quality")).head()[0]
     if not prior:
@@ -95,14 +97,22 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 6000) -> Mo
     trusted = known.where("quality = 1").select("doc_id", F.lit(1).alias("good"))
     rows = (docs.select("doc_id", F.lit(0).alias("good"))).union(trusted)
     chosen = bounded_sample(rows, "good", per_class)
-    sample = (docs.select("doc_id", "text").join(chosen, "doc_id").select("good", "text")
-              .mapInArrow(_measured, "good int, vector binary").toPandas().sort_values(["good", "vector"]))
+    sample = (docs.select("doc_id", "text").join(chosen, "doc_id").join(marks, "doc_id", "left")
+              .select("good", "quality", "text")
+              .mapInArrow(_measured, "good int, quality int, vector binary").toPandas()
+              .sort_values(["good", "vector"]))
     x = np.frombuffer(b"".join(sample["vector"]), np.float64).reshape(len(sample), -1)
     good = sample["good"].to_numpy() == 1
     cuts = np.r_[np.linspace(0.02, 0.98, STEPS), 0.995]
     edges = np.quantile(x, cuts, axis=0).T
     binned = _binned(x, edges)
-    return Model(edges, fit_positive_unlabelled(binned[good], binned[~good], min(float(prior), 0.99)))
+    weights = fit_positive_unlabelled(binned[good], binned[~good], min(float(prior), 0.99))
+    checked = ~good & sample["quality"].notna().to_numpy()
+    slope, shift = calibrate(binned[checked] @ weights[:-1] + weights[-1],
+                             sample["quality"].to_numpy(float)[checked])
+    weights *= slope
+    weights[-1] += shift
+    return Model(edges, weights)
 
 
 def score_quality(docs: DataFrame, model: Model | None) -> DataFrame:
