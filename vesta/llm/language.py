@@ -66,7 +66,7 @@ def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["lang", "vector"])
 
 
-def fit_languages(labelled: DataFrame, per_language: int = 400) -> Model:
+def fit_languages(labelled: DataFrame, per_language: int = 800) -> Model:
     """Fit on about ``per_language`` rows of each language in ``labelled(doc_id, text, lang)``."""
     sample = bounded_sample(labelled.where("text <> ''"), "lang", per_language)
     rows = (sample.select("lang", "text").mapInArrow(_vectors, "lang string, vector binary")
