@@ -71,24 +71,24 @@ def _prefix_counts(docs: DataFrame, length: int) -> np.ndarray:
     return total.ravel()
 
 
-def _per_document(ids: np.ndarray, at: np.ndarray) -> pd.DataFrame:
-    """One row per document with the word positions at which removed runs start."""
-    order = np.lexsort((at, ids))
-    ids, at = ids[order], at[order].astype(np.int32)
-    firsts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]]) if len(ids) else ids
-    return pd.DataFrame({"doc_id": ids[firsts].astype(np.int64),
-                         "at": [x.tobytes() for x in np.split(at, firsts[1:])] if len(ids) else []})
+def _split_by(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[list[bytes]]]:
+    """The distinct keys, and for each the bytes of its part of every column."""
+    order = np.argsort(keys, kind="stable")
+    firsts = np.flatnonzero(np.diff(keys[order], prepend=keys[order[:1]] - 1))
+    return keys[order[firsts]], [
+        [x.tobytes() for x in np.split(c[order], firsts[1:])] if len(keys) else [] for c in columns]
 
 
-def repeated_runs(docs: DataFrame, length: int = 13, group_size: int = 3_000_000) -> DataFrame:
+def repeated_runs(docs: DataFrame, length: int = 13, group_size: int = 1_500_000) -> DataFrame:
     """``(doc_id, at)``: starts of word runs that also start in a smaller ``doc_id``.
 
-    ``docs`` has ``doc_id bigint`` and ``text``. ``at`` holds int32 word positions; a
-    document can have several rows. Rows without an id are passed over.
+    ``docs`` has ``doc_id bigint`` and ``text``. ``at`` holds int32 word positions; only
+    documents with such runs have a row. Rows without an id are passed over.
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     counts = _prefix_counts(docs, length)
     before = np.cumsum(counts) - counts
+    homes = int(counts.sum() // group_size) + 1
     shared = docs.sparkSession.sparkContext.broadcast((before / group_size, counts / group_size))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +110,7 @@ def repeated_runs(docs: DataFrame, length: int = 13, group_size: int = 3_000_000
                 prefix = (code >> _REST).astype(np.int64)
                 depth = (code << np.uint64(PREFIX_BITS)).astype(np.float64) / 2.0**64
                 part = (start[prefix] + share[prefix] * depth).astype(np.int32)
-                part[copied] = -1 - block.first
+                part[copied] = -1 - ids[0] % 2**30
                 order = np.argsort(part, kind="stable")
                 cuts = np.flatnonzero(np.diff(part[order])) + 1
                 rows = [(int(part[x[0]]), ids[x].astype(np.int64).tobytes(),
@@ -123,22 +123,29 @@ def repeated_runs(docs: DataFrame, length: int = 13, group_size: int = 3_000_000
                     ["part", "ids", "at", "codes"])
 
     def nodes(rows: pd.DataFrame) -> pd.DataFrame:
+        """Repeats of one subtree, dealt by document to as many homes as there are groups."""
         ids = np.frombuffer(b"".join(rows["ids"]), np.int64)
         at = np.concatenate([np.frombuffer(x, np.uint8).reshape(4, -1).T.ravel().view("<u4")
                              for x in rows["at"]])
-        if rows["part"].iloc[0] < 0:
-            return _per_document(ids, at)
-        code = np.frombuffer(b"".join(rows["codes"]), np.uint64)
-        order = np.argsort(code)
-        leaves = code[order]
-        node = np.flatnonzero(np.r_[True, leaves[1:] != leaves[:-1]])
-        owner = ids[order]
-        least = np.repeat(np.minimum.reduceat(owner, node), np.diff(np.r_[node, len(leaves)]))
-        later = order[owner > least]
-        return _per_document(ids[later], at[later])
+        if rows["part"].iloc[0] >= 0:
+            code = np.frombuffer(b"".join(rows["codes"]), np.uint64)
+            order = np.argsort(code)
+            leaves, owner = code[order], ids[order]
+            node = np.flatnonzero(np.r_[True, leaves[1:] != leaves[:-1]])
+            least = np.repeat(np.minimum.reduceat(owner, node), np.diff(np.r_[node, len(leaves)]))
+            later = order[owner > least]
+            ids, at = ids[later], at[later]
+        home, parts = _split_by(ft.mix(ids.view(np.uint64)).view(np.int64) % homes, ids, at)
+        return pd.DataFrame({"home": home, "ids": parts[0], "at": parts[1]})
+
+    def collect(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, (at,) = _split_by(np.frombuffer(b"".join(rows["ids"]), np.int64),
+                               np.frombuffer(b"".join(rows["at"]), np.int32))
+        return pd.DataFrame({"doc_id": ids, "at": at})
 
     return (docs.mapInArrow(deal, _PART).groupBy("part")
-            .applyInPandas(nodes, "doc_id bigint, at binary"))
+            .applyInPandas(nodes, "home bigint, ids binary, at binary").groupBy("home")
+            .applyInPandas(collect, "doc_id bigint, at binary"))
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
@@ -150,18 +157,17 @@ def drop_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     id. Rows with the same id never remove each other's words. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    runs = (repeated_runs(docs, length).groupBy("doc_id")
-            .agg(F.collect_list("at").alias("at")))
+    runs = repeated_runs(docs, length)
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in frames:
             out = []
-            for text, parts in zip(rows["text"], rows["at"]):
+            for text, found in zip(rows["text"], rows["at"]):
                 words = text.encode().split() if text is not None else []
                 total = len(words)
-                if parts is not None:
+                if found is not None:
                     cover = np.zeros(total + 1, np.int32)
-                    at = np.frombuffer(b"".join(parts), np.int32)
+                    at = np.frombuffer(found, np.int32)
                     np.add.at(cover, at, 1)
                     np.add.at(cover, at + length, -1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(cover)[:total] == 0)]
