@@ -79,7 +79,7 @@ def _split_by(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[
         [x.tobytes() for x in np.split(c[order], firsts[1:])] if len(keys) else [] for c in columns]
 
 
-def repeated_runs(docs: DataFrame, length: int = 13, group_size: int = 1_500_000) -> DataFrame:
+def repeated_runs(docs: DataFrame, length: int = 13, group_size: int = 2_500_000) -> DataFrame:
     """``(doc_id, at)``: starts of word runs that also start in a smaller ``doc_id``.
 
     ``docs`` has ``doc_id bigint`` and ``text``. ``at`` holds int32 word positions; only
@@ -95,7 +95,7 @@ def repeated_runs(docs: DataFrame, length: int = 13, group_size: int = 1_500_000
         start, share = shared.value
         for batch in batches:
             doc_ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            for block in ft.blocks(batch.column("text"), 4 << 20):
+            for block in ft.blocks(batch.column("text"), 8 << 20):
                 code, row, at = _suffixes(block, length)
                 if not len(code):
                     continue
@@ -110,7 +110,7 @@ def repeated_runs(docs: DataFrame, length: int = 13, group_size: int = 1_500_000
                 prefix = (code >> _REST).astype(np.int64)
                 depth = (code << np.uint64(PREFIX_BITS)).astype(np.float64) / 2.0**64
                 part = (start[prefix] + share[prefix] * depth).astype(np.int32)
-                part[copied] = -1 - ids[0] % 2**30
+                part[copied] = -1 - ids[copied] % homes
                 order = np.argsort(part, kind="stable")
                 cuts = np.flatnonzero(np.diff(part[order])) + 1
                 rows = [(int(part[x[0]]), ids[x].astype(np.int64).tobytes(),
