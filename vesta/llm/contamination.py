@@ -89,7 +89,7 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> Dat
     found = F.filter(F.transform("places", lambda p: F.struct(
         p["item_id"].cast("string").alias("item"), covered(p).alias("at"))), lambda p: F.size(p["at"]) > 0)
     none = F.array()
-    return (docs.select("doc_id", "text").join(places, "doc_id", "left")
+    return (docs.select("doc_id", "text").hint("merge").join(places, "doc_id", "left")
             .withColumn("words", words_of("text"))
             .select("doc_id", F.size("words").alias("n_words"),
                     F.when(F.col("places").isNotNull(), found).alias("found"))
