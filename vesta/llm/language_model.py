@@ -2,9 +2,10 @@
 
 A text is its words, A-Z lower-cased, with one space between them and one end mark. Every
 byte is coded as eight binary choices. For each choice the model keeps Krichevsky-Trofimov
-counts under the last 0, 1, 2 and 3 bytes, and mixes the four estimates by how well each
-depth explained the training corpus (context-tree weighting). Context bytes fall into
-``KINDS`` kinds, so the fitted table has the same size whatever the corpus.
+counts under the last 0, 1, ... 5 bytes, and mixes the estimates by how well each depth
+explained the training corpus (context-tree weighting). Contexts that make up less than
+``SHARE`` of the corpus are one branch of the context above them, so every byte counts and
+the fitted tree has at most 1 / ``SHARE`` contexts per depth, whatever the corpus.
 
 Beside it stands a word model with add-one smoothing, as the yardstick.
 """
@@ -12,6 +13,8 @@ Beside it stands a word model with add-one smoothing, as the yardstick.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,29 +25,23 @@ from pyspark.sql import functions as F
 from vesta.llm import flat_text as ft
 from vesta.llm.common import stored
 
-DEPTH = 3
+DEPTH = 5
+SHARE = 2e-5
 END = 10
 
 
-def _kinds() -> np.ndarray:
-    """Kind of each byte as context: letters by themselves, the rest in groups."""
-    kind = np.full(256, 2, np.int32)
-    kind[[END, 32]] = 0, 1
-    kind[48:58] = 3
-    kind[[44, 46]] = 4, 5
-    kind[97:123] = np.arange(6, 32)
-    kind[128:192] = 32 + np.arange(64) % 7
-    kind[192:] = 39
-    return kind
+class Tree(NamedTuple):
+    """Per depth the known contexts, sorted; the table has a row for each, depth by depth.
 
+    A row holds log10 P(byte | context) where no deeper context is known.
+    """
 
-KIND = _kinds()
-KINDS = int(KIND.max()) + 1
-TABLE = KINDS**DEPTH * 256
+    contexts: list[np.ndarray]
+    table: np.ndarray
 
 
 def _keys(block: ft.Block, words: ft.Words) -> tuple[np.ndarray, np.ndarray]:
-    """Context and byte, as one table index, of every coded byte; bounds per document."""
+    """Every coded byte below the ``DEPTH`` bytes before it, as one number; document bounds."""
     data = ft.lower_ascii(block.data)
     count, length = np.diff(words.first), words.ends - words.starts
     row = ft.document_of(words)
@@ -57,11 +54,9 @@ def _keys(block: ft.Block, words: ft.Words) -> tuple[np.ndarray, np.ndarray]:
     stream[np.repeat(at - before[:-1], length) + np.arange(before[-1])] = data[~ft.SPACE[data]]
     inner = np.r_[row[1:] == row[:-1], False] if len(row) else np.zeros(0, bool)
     stream[(at + length)[inner]] = 32
-    kind = KIND[stream]
-    key = np.zeros(len(stream) - DEPTH, np.int32)
-    for back in range(1, DEPTH + 1):
-        key = key * KINDS + kind[DEPTH - back:len(stream) - back]
-    key = key * 256 + stream[DEPTH:]
+    key = np.zeros(len(stream) - DEPTH, np.int64)
+    for place in range(DEPTH + 1):
+        key = (key << 8) | stream[place:len(stream) - DEPTH + place]
     used = np.ones(len(stream), bool)
     for skipped in range(1, DEPTH + 1):
         used[offset - skipped] = False
@@ -100,33 +95,71 @@ def _weigh(own: np.ndarray, deeper: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return both, np.exp(own - np.log(2) - both)
 
 
-def context_tree(counts: np.ndarray) -> np.ndarray:
-    """log10 P(byte | last three bytes) for every table index, from its counts."""
-    counts = counts.reshape(KINDS, KINDS, KINDS, 256)
-
-    def branch(last: int) -> tuple[np.ndarray, ...]:
-        own = counts[last].astype(float)
-        deep, p3 = _estimate(own)
-        block2, p2 = _estimate(own.sum(1))
-        all2, w2 = _weigh(block2, deep.sum(1))
-        block1, p1 = _estimate(own.sum((0, 1)))
-        all1, w1 = _weigh(block1, all2.sum(0))
-        return all1, w1, p1, w2, p2, p3
-
-    block0, p0 = _estimate(counts.sum((0, 1, 2)).astype(float))
-    _, w0 = _weigh(block0, sum(branch(last)[0] for last in range(KINDS)))
-    table = np.empty((KINDS, KINDS, KINDS, 256), np.float32)
-    for last in range(KINDS):
-        _, w1, p1, w2, p2, p3 = branch(last)
-        p = w2[:, None] * p2[:, None] + (1 - w2[:, None]) * p3
-        p = w0 * p0 + (1 - w0) * (w1 * p1 + (1 - w1) * p)
-        total = np.zeros(p.shape[:-1] + (256,))
+def common_contexts(seen: DataFrame, share: float = SHARE) -> pd.DataFrame:
+    """``(depth, gram, n)``: what followed each context that holds ``share`` of all bytes."""
+    least = share * (seen.agg(F.sum("n")).head()[0] or 0)
+    levels = []
+    for depth in range(DEPTH + 1):
+        level = (seen.groupBy((F.col("key") % F.lit(256**(depth + 1))).alias("gram"))
+                 .agg(F.sum("n").alias("n")).withColumn("context", F.shiftright("gram", 8)))
+        known = level.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") >= least)
+        levels.append(level.join(known, "context").select(F.lit(depth).alias("depth"), "gram", "n"))
+    return reduce(DataFrame.unionAll, levels).toPandas()
+
+
+def context_tree(rows: pd.DataFrame) -> Tree:
+    """Weigh the contexts from the deepest up, then mix estimates from the root down."""
+    contexts, counts = [np.zeros(1, np.int64)], [np.zeros((1, 256))]
+    for depth in range(DEPTH + 1):
+        own = rows[rows["depth"] == depth]
+        gram = own["gram"].to_numpy(np.int64)
+        known, place = np.unique(gram >> 8, return_inverse=True)
+        if depth:
+            contexts.append(known)
+            counts.append(np.zeros((len(known), 256)))
+        counts[depth][place, gram & 255] = own["n"]
+
+    above = [None] + [np.searchsorted(contexts[d - 1], contexts[d] % 256**(d - 1))
+                      for d in range(1, DEPTH + 1)]
+    weights, rests = [None] * DEPTH + [1.0], counts[:]
+    below = _estimate(counts[DEPTH])[0]
+    for depth in reversed(range(DEPTH)):
+        rests[depth] = counts[depth].copy()
+        np.subtract.at(rests[depth], above[depth + 1], counts[depth + 1])
+        deeper = _estimate(rests[depth])[0]
+        np.add.at(deeper, above[depth + 1], below)
+        below, weights[depth] = _weigh(_estimate(counts[depth])[0], deeper)
+
+    table, mixed, left = [], 0.0, 1.0
+    for depth in range(DEPTH + 1):
+        if depth:
+            mixed, left = mixed[above[depth]], left[above[depth]]
+        mixed = mixed + left * weights[depth] * _estimate(counts[depth])[1]
+        left = left * (1 - weights[depth])
+        p = mixed + left * _estimate(rests[depth])[1]
+        total = np.zeros((len(p), 256), np.float32)
         for level in range(8):
-            one = p[..., 2**level - 1:2**(level + 1) - 1]
-            bits = np.stack([np.log10(1 - one), np.log10(one)], -1).reshape(*one.shape[:-1], -1)
-            total += np.repeat(bits, 256 // bits.shape[-1], -1)
-        table[last] = total
-    return table.ravel()
+            one = p[:, 2**level - 1:2**(level + 1) - 1]
+            bits = np.stack([np.log10(1 - one), np.log10(one)], -1).reshape(len(p), 2 * one.shape[1])
+            total += np.repeat(bits, 256 // bits.shape[1], 1).astype(np.float32)
+        table.append(total)
+    return Tree(contexts, np.concatenate(table))
+
+
+def byte_scores(tree: Tree, key: np.ndarray) -> np.ndarray:
+    """log10 probability of every coded byte under its deepest known context."""
+    row = np.zeros(len(key), np.int64)
+    context, open_ = key >> 8, np.arange(len(key))
+    first = np.cumsum([0] + [len(c) for c in tree.contexts])
+    for depth in range(DEPTH, 0, -1):
+        known = tree.contexts[depth]
+        if len(known):
+            wanted = context[open_] & (256**depth - 1)
+            place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+            found = known[place] == wanted
+            row[open_[found]] = first[depth] + place[found]
+            open_ = open_[~found]
+    return tree.table[row, key & 255]
 
 
 def _counted(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +180,7 @@ def _gather(docs: DataFrame, words: bool) -> DataFrame:
             for block in ft.blocks(batch.column("text"), 2 << 20):
                 low = block._replace(data=ft.lower_ascii(block.data))
                 found = ft.find_words(low)
-                key = ft.hash_words(low, found) if words else _keys(low, found)[0].astype(np.int64)
+                key = ft.hash_words(low, found) if words else _keys(low, found)[0]
                 key, n = np.unique(key, return_counts=True)
                 keys.append(key)
                 counts.append(n)
@@ -175,25 +208,22 @@ def score_texts(docs: DataFrame, training: Column, common_share: float = 1e-6) -
     spark = docs.sparkSession
     learned = docs.where(F.coalesce(training, F.lit(False)))
     ends = learned.count()
-    seen = _gather(learned, words=False).toPandas()
-    counts = np.zeros(TABLE, np.int64)
-    counts[seen["key"].to_numpy(np.int64)] = seen["n"].to_numpy(np.int64)
+    tree = context_tree(common_contexts(stored(_gather(learned, words=False))))
     words = stored(_gather(learned, words=True))
     kinds, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).head()
     tokens, vocabulary = total + ends, kinds + (ends > 0)
     common = words.where(F.col("n") > common_share * tokens).toPandas().sort_values("key")
     shared = spark.sparkContext.broadcast(
-        (context_tree(counts), common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
-    del counts, seen
+        (tree, common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, known, often = shared.value
+        tree, known, often = shared.value
         for batch in batches:
             for block in ft.blocks(batch.column("text")):
                 low = block._replace(data=ft.lower_ascii(block.data))
                 found = ft.find_words(low)
                 key, bounds = _keys(low, found)
-                bits = np.diff(np.r_[0.0, np.cumsum(table[key], dtype=np.float64)][bounds])
+                bits = np.diff(np.r_[0.0, np.cumsum(byte_scores(tree, key), dtype=np.float64)][bounds])
                 word = ft.hash_words(low, found).view(np.int64) if len(found.starts) else np.zeros(0, np.int64)
                 place = np.minimum(np.searchsorted(known, word), max(0, len(known) - 1))
                 hit = known[place] == word if len(known) else np.zeros(len(word), bool)
