@@ -26,7 +26,7 @@ from vesta.llm import flat_text as ft
 from vesta.llm.common import stored
 
 DEPTH = 5
-SHARE = 2e-5
+SHARE = 4e-5
 END = 10
 
 
@@ -121,14 +121,20 @@ def context_tree(rows: pd.DataFrame) -> Tree:
 
     above = [None] + [np.searchsorted(contexts[d - 1], contexts[d] % 256**(d - 1))
                       for d in range(1, DEPTH + 1)]
-    weights, rests = [None] * DEPTH + [1.0], counts[:]
-    below = _estimate(counts[DEPTH])[0]
+
+    def rest(depth: int) -> np.ndarray:
+        """Counts that no known deeper context holds."""
+        left = counts[depth].copy()
+        if depth < DEPTH:
+            np.subtract.at(left, above[depth + 1], counts[depth + 1])
+        return left
+
+    weights, below = [np.float32(1)] * (DEPTH + 1), _estimate(counts[DEPTH])[0]
     for depth in reversed(range(DEPTH)):
-        rests[depth] = counts[depth].copy()
-        np.subtract.at(rests[depth], above[depth + 1], counts[depth + 1])
-        deeper = _estimate(rests[depth])[0]
+        deeper = _estimate(rest(depth))[0]
         np.add.at(deeper, above[depth + 1], below)
-        below, weights[depth] = _weigh(_estimate(counts[depth])[0], deeper)
+        below, weight = _weigh(_estimate(counts[depth])[0], deeper)
+        weights[depth] = weight.astype(np.float32)
 
     table, mixed, left = [], 0.0, 1.0
     for depth in range(DEPTH + 1):
@@ -136,7 +142,7 @@ def context_tree(rows: pd.DataFrame) -> Tree:
             mixed, left = mixed[above[depth]], left[above[depth]]
         mixed = mixed + left * weights[depth] * _estimate(counts[depth])[1]
         left = left * (1 - weights[depth])
-        p = mixed + left * _estimate(rests[depth])[1]
+        p = mixed + left * _estimate(rest(depth))[1]
         total = np.zeros((len(p), 256), np.float32)
         for level in range(8):
             one = p[:, 2**level - 1:2**(level + 1) - 1]
