@@ -66,13 +66,14 @@ def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["lang", "vector"])
 
 
-def fit_languages(labelled: DataFrame, per_language: int = 800) -> Model:
+def fit_languages(labelled: DataFrame, per_language: int = 600) -> Model:
     """Fit on about ``per_language`` rows of each language in ``labelled(doc_id, text, lang)``."""
     sample = bounded_sample(labelled.where("text <> ''"), "lang", per_language)
     rows = (sample.select("lang", "text").mapInArrow(_vectors, "lang string, vector binary")
             .toPandas().sort_values(["lang", "vector"]))
     lang = rows["lang"].to_numpy(str)
     x = np.frombuffer(b"".join(rows["vector"]), np.float32).reshape(-1, COLUMNS)
+    del rows
     names: dict[str, list[str]] = {}
     for language in sorted(set(lang)):
         names.setdefault(family_of(language), []).append(language)

@@ -11,7 +11,7 @@ def fit_svm(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 15
     Classes weigh the same whatever their size. Accelerated gradient descent with the step
     that the largest singular value allows.
     """
-    x = np.hstack([x, np.ones((len(x), 1))]).astype(np.float32)
+    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
     y = y.astype(np.float32)
     weight = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum())).astype(np.float32)
     probe = np.ones(x.shape[1], np.float32)
