@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vesta.llm.common import stored
+
 WORD_GAP = r"[\x20\x09-\x0D]+"
 
 
@@ -77,7 +79,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     text = F.trim(F.regexp_replace("text", WORD_GAP, " "))
     size = F.when(F.coalesce(F.length(text), F.lit(0)) == 0, 0).otherwise(
         F.length(text) - F.length(F.replace(text, F.lit(" "))) + 1)
-    sized = docs.select("doc_id", "source", size.cast("long").alias("size"))
+    sized = stored(docs.select("doc_id", "source", size.cast("long").alias("size")))
     totals = {r["source"]: r["size"] for r in
               sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     sources = sorted(totals, key=lambda s: (s is None, s or ""))
