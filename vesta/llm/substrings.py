@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -159,11 +160,21 @@ def drop_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     runs = repeated_runs(docs, length)
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Whole texts cross the network once; compressed, they take a third less room."""
+        squeeze = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            texts = batch.column("text").cast(pa.binary()).fill_null(b"")
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([squeeze(t.as_buffer()) for t in texts], pa.binary())],
+                ["doc_id", "text"])
+
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        expand = zstandard.ZstdDecompressor().decompress
         for rows in frames:
             out = []
             for text, found in zip(rows["text"], rows["at"]):
-                words = text.encode().split() if text is not None else []
+                words = expand(text).split()
                 total = len(words)
                 if found is not None:
                     cover = np.zeros(total + 1, np.int32)
@@ -176,5 +187,5 @@ def drop_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
             kept.insert(0, "doc_id", rows["doc_id"].array)
             yield kept
 
-    return docs.join(runs, "doc_id", "left").mapInPandas(
+    return docs.mapInArrow(pack, "doc_id bigint, text binary").join(runs, "doc_id", "left").mapInPandas(
         cut, "doc_id bigint, text string, n_words bigint, n_removed bigint")
