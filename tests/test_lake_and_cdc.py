@@ -57,12 +57,12 @@ def test_cdc_merge_in_batches_equals_one_pass_and_is_idempotent(spark):
     df = spark.createDataFrame(rows, CDC_SCHEMA)
     b1 = spark.createDataFrame(rows[:2], CDC_SCHEMA)
     b2 = spark.createDataFrame(rows[2:], CDC_SCHEMA)
-    t = cdc.merge_customer_changes(cdc.empty_customer_table(spark), b1)
+    t = cdc.merge_customer_changes(cdc.empty_customer_state(spark), b1)
     t = cdc.merge_customer_changes(t, b2)
-    again = cdc.merge_customer_changes(t, b2)
+    again = cdc.merge_customer_changes(cdc.merge_customer_changes(t, b2), b1)
     one = cdc.customer_cdc_merge(df)
     key = lambda d: sorted(tuple(r) for r in d.collect())
-    assert key(t) == key(one) == key(again)
+    assert key(cdc.live_customers(t)) == key(one) == key(cdc.live_customers(again))
 
 
 def test_purchase_sequence_matches_python_order(spark):

@@ -44,3 +44,21 @@ def test_exact_quantiles_match_linear_interpolation(spark):
 def test_exact_quantiles_of_even_count_average_the_middle(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,)], "v double")
     assert exact_quantiles(df, "v", [0.5]).head().value == 2.5
+
+
+def test_positions_on_stored_rows_with_extra_columns(spark, scratch):
+    """Totals and rows must share their ranges also when each branch reads other columns."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from vesta.operators.ordered import positions
+
+    path = os.path.join(scratch, "ranged_rows")
+    (spark.range(200_000).select("id", F.xxhash64("id").alias("k"), F.sha1(F.col("id").cast("string")).alias("extra"),
+                                 F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("g")).write.parquet(path))
+    got = positions(spark.read.parquet(path), ["k"], ["g"], n_ranges=16)
+    per_group = got.groupBy("g").agg(F.count_distinct("_pos").alias("kinds"), F.min("_pos").alias("low"),
+                                     F.max("_pos").alias("high"), F.count("*").alias("n")).collect()
+    assert len(per_group) == 3
+    assert all((r.kinds, r.low, r.high) == (r.n, 0, r.n - 1) for r in per_group)

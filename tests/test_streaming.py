@@ -125,3 +125,17 @@ def test_lateness_stream_keeps_the_maximum_across_batches(spark, scratch):
     q.awaitTermination()
     got = [r.estado for r in spark.read.parquet(out).orderBy("koffset").collect()]
     assert got == ["ON_TIME", "ON_TIME", "LATE", "DROPPED", "ON_TIME", "LATE", "ON_TIME", "DROPPED"]
+
+
+def test_topic_stored_as_a_folder_streams_all_rows(spark, small, scratch):
+    import os
+
+    from vesta.streaming.messages import read_topic
+
+    tables = os.path.join(scratch, "topic_folder")
+    batch = read_topic(spark, small)
+    batch.repartition(3).write.parquet(os.path.join(tables, "txn_messages.parquet"))
+    out = os.path.join(scratch, "topic_rows")
+    (read_topic(spark, tables, stream=True).writeStream.format("parquet").trigger(availableNow=True)
+     .option("checkpointLocation", out + "_state").start(out).awaitTermination())
+    assert spark.read.parquet(out).count() == batch.count()

@@ -1,6 +1,6 @@
 """Keeping one row per key.
 
-``latest_per_key`` is written as a grouped ``max_by`` rather than a
+``latest_per_key`` is written as a grouped ``max`` of a struct rather than a
 ``row_number`` window: the aggregate combines partially on the map side, so a key
 that holds a large share of the rows never lands whole in one task.
 """
@@ -25,9 +25,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     ordering = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
                         *[F.col(c).alias(f"_v{i}") for i, c in enumerate(keep)])
-    payload = F.struct(*[F.col(c) for c in keep])
-    out = df.groupBy(*keys).agg(F.max_by(payload, ordering).alias("_row"))
-    return out.select(*keys, *[F.col("_row")[c].alias(c) for c in keep])
+    out = df.groupBy(*keys).agg(F.max(ordering).alias("_row"))
+    return out.select(*keys, *[F.col("_row")[f"_v{i}"].alias(c) for i, c in enumerate(keep)])
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
@@ -37,6 +36,5 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     ordering = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
                         *[F.col(c).alias(f"_v{i}") for i, c in enumerate(keep)])
-    payload = F.struct(*[F.col(c) for c in keep])
-    out = df.groupBy(*keys).agg(F.min_by(payload, ordering).alias("_row"))
-    return out.select(*keys, *[F.col("_row")[c].alias(c) for c in keep])
+    out = df.groupBy(*keys).agg(F.min(ordering).alias("_row"))
+    return out.select(*keys, *[F.col("_row")[f"_v{i}"].alias(c) for i, c in enumerate(keep)])

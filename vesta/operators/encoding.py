@@ -82,17 +82,19 @@ def fit_numeric_prep(df: DataFrame, columns: Sequence[str]) -> NumericPrep:
     aggs = [F.count("*").alias("_n")]
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
-        aggs += [F.count_if(x.isNull()).alias(f"z{i}"), F.sum(x).alias(f"s{i}"),
-                 F.sum(x * x).alias(f"q{i}")]
+        aggs += [F.count_if(x.isNull()).alias(f"z{i}"), F.avg(x).alias(f"a{i}"),
+                 F.var_pop(x).alias(f"v{i}"), (F.min(x) == F.max(x)).alias(f"c{i}")]
     row = df.agg(*aggs).head()
     n = row["_n"]
     means, stds, flagged = {}, {}, []
     for i, c in enumerate(cols):
-        z, s, q, m = row[f"z{i}"], row[f"s{i}"] or 0.0, row[f"q{i}"] or 0.0, medians.get(c, 0.0)
-        tot, totq = s + z * m, q + z * m * m
-        mean = tot / n if n else 0.0
-        var = max(totq / n - mean * mean, 0.0) if n else 0.0
-        means[c], stds[c] = mean, (var ** 0.5) or 1.0
+        z, m = row[f"z{i}"], medians.get(c, 0.0)
+        own = m if row[f"a{i}"] is None else row[f"a{i}"]
+        share = z / n if n else 0.0
+        mean = own + share * (m - own)
+        # Imputed rows all hold the median; a constant column keeps the divisor 1.
+        var = (1 - share) * ((row[f"v{i}"] or 0.0) + share * (m - own) ** 2)
+        means[c], stds[c] = mean, 1.0 if row[f"c{i}"] else (var ** 0.5) or 1.0
         if z:
             flagged.append(c)
             p = z / n

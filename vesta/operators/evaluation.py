@@ -56,7 +56,9 @@ def score_counts(df: DataFrame, label: str = "y", score: str = "p",
                              group_cols, descending=True)
     totals = counts.groupBy(*group_cols).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     if group_cols:
-        return cum.join(totals, group_cols, "left")
+        named = totals.withColumnsRenamed({g: f"_t_{g}" for g in group_cols})
+        same = [F.col(g).eqNullSafe(F.col(f"_t_{g}")) for g in group_cols]
+        return cum.join(named, same, "left").drop(*[f"_t_{g}" for g in group_cols])
     return cum.join(F.broadcast(totals.withColumn("_k", F.lit(1))),
                     F.lit(1) == F.col("_k"), "inner").drop("_k")
 

@@ -4,8 +4,9 @@ A window with no partition key (or one partitioned by a two-valued label) puts
 every row into one task. These helpers instead range-partition the rows on the
 ordering (``repartitionByRange`` samples the data to pick balanced ranges, and
 equal keys always share a range), compute the statistic inside each range, and
-add the totals of all earlier ranges. The table of range totals has at most
-(ranges x groups) rows, so it is small and is broadcast back.
+add the totals of all earlier ranges. The ranged rows are checkpointed first: range
+boundaries are sampled anew by every exchange, and the totals must belong to the very
+ranges that the rows lie in.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vesta.sources.tables import cut_lineage
+
 
 def _n_ranges(df: DataFrame, n: int | None) -> int:
     if n:
@@ -43,6 +46,7 @@ def running_aggregates(df: DataFrame, order: Sequence[Column | str],
     ords = _orders(order, descending)
     ranged = (df.repartitionByRange(n, *[F.col(g) for g in group_cols], *ords)
                 .withColumn("_range", F.spark_partition_id()))
+    ranged = cut_lineage(ranged)
     w = Window.partitionBy(*group_cols, "_range").orderBy(*ords)
     w = (w.rangeBetween(Window.unboundedPreceding, Window.currentRow) if include_ties
          else w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -57,11 +61,13 @@ def running_aggregates(df: DataFrame, order: Sequence[Column | str],
     totals = ranged.groupBy(*group_cols, "_range").agg(*totals_aggs)
     wp = (Window.partitionBy(*group_cols).orderBy("_range")
           .rowsBetween(Window.unboundedPreceding, -1))
+    keys = [*group_cols, "_range"]
     prefix = totals.select(
-        *group_cols, "_range",
+        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
         *[(F.sum if kind == "sum" else F.max)(F.col(f"_tot_{name}")).over(wp).alias(f"_pre_{name}")
           for name, (kind, _) in measures.items()])
-    joined = local.join(F.broadcast(prefix), on=[*group_cols, "_range"], how="left")
+    same = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
+    joined = local.join(prefix, on=same, how="left")
     for name, (kind, _) in measures.items():
         loc, pre = F.col(f"_local_{name}"), F.col(f"_pre_{name}")
         if kind == "sum":
@@ -69,7 +75,7 @@ def running_aggregates(df: DataFrame, order: Sequence[Column | str],
         else:
             val = F.greatest(loc, pre)
         joined = joined.withColumn(name, val)
-    drop = ["_range"] + [f"_local_{k}" for k in measures] + [f"_pre_{k}" for k in measures]
+    drop = ["_range"] + [f"_key{i}" for i in range(len(keys))] + [f"_local_{k}" for k in measures] + [f"_pre_{k}" for k in measures]
     return joined.drop(*drop)
 
 

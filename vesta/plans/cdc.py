@@ -37,36 +37,32 @@ def latest_changes(cdc: DataFrame) -> DataFrame:
                           keep=CUSTOMER_FIELDS + ["op", "commit_timestamp"])
 
 
-def merge_customer_changes(current: DataFrame, cdc_batch: DataFrame) -> DataFrame:
-    """Apply one batch of changes to a customer table (upsert and delete by id).
+def merge_customer_changes(state: DataFrame, cdc_batch: DataFrame) -> DataFrame:
+    """Apply one batch of changes to the kept customer state.
 
-    ``current`` has the customer fields plus ``last_change``. A change replaces the
-    current row when it is at least as new; a D removes the customer. Re-applying
-    the same batch leaves the table unchanged.
+    The state holds the newest change of every customer, deletions included, so a change
+    that arrives late or twice never brings a deleted customer back, and any split into
+    batches gives the same table. ``live_customers`` reads the customers from it.
     """
-    ch = latest_changes(cdc_batch).withColumnRenamed("commit_timestamp", "_ts")
-    cur = current.select("id_cliente", *CUSTOMER_FIELDS, "last_change")
-    joined = cur.alias("c").join(ch.alias("n"), "id_cliente", "full_outer")
-    take_new = F.col("n._ts").isNotNull() & (
-        F.col("c.last_change").isNull() | (F.col("n._ts") >= F.col("c.last_change")))
-    out = joined.select(
-        "id_cliente",
-        *[F.when(take_new, F.col(f"n.{f}")).otherwise(F.col(f"c.{f}")).alias(f)
-          for f in CUSTOMER_FIELDS],
-        F.when(take_new, F.col("n._ts")).otherwise(F.col("c.last_change")).alias("last_change"),
-        F.when(take_new, F.col("n.op")).alias("_op"))
-    return out.filter(F.coalesce(F.col("_op"), F.lit("")) != "D").drop("_op")
-
-
-def empty_customer_table(spark: SparkSession) -> DataFrame:
-    schema = "id_cliente bigint, " + ", ".join(f"{f} string" for f in CUSTOMER_FIELDS) + \
-        ", last_change string"
-    return spark.createDataFrame([], schema)
+    new = latest_changes(cdc_batch).withColumnRenamed("commit_timestamp", "last_change")
+    return latest_per_key(state.unionByName(new), ["id_cliente"],
+                          ["last_change", _op_rank(F.col("op"))],
+                          keep=CUSTOMER_FIELDS + ["op", "last_change"])
+
+
+def live_customers(state: DataFrame) -> DataFrame:
+    """Customers whose newest change is not a deletion."""
+    return state.filter("op <> 'D'").select("id_cliente", *CUSTOMER_FIELDS, "last_change")
+
+
+def empty_customer_state(spark: SparkSession) -> DataFrame:
+    fields = ", ".join(f"{f} string" for f in [*CUSTOMER_FIELDS, "op", "last_change"])
+    return spark.createDataFrame([], f"id_cliente bigint, {fields}")
 
 
 def customer_cdc_merge(cdc: DataFrame) -> DataFrame:
-    """Current customer table after applying all changes to an empty table."""
-    return merge_customer_changes(empty_customer_table(cdc.sparkSession), cdc)
+    """Current customer table after applying all changes to an empty state."""
+    return live_customers(merge_customer_changes(empty_customer_state(cdc.sparkSession), cdc))
 
 
 def write_bronze_customers(cdc: DataFrame, path: str) -> DataFrame:

@@ -96,19 +96,26 @@ def _state_rows(latest: DataFrame) -> DataFrame:
 
 def sales_current_state(log: DataFrame) -> DataFrame:
     """Current sale table: newest record per sale; a REMOVE leaves no row."""
-    rows = _state_rows(latest_sale_changes(log))
-    return rows.filter(F.col("event_name") != "REMOVE").drop("event_name", "approx_created", "_seq")
+    return live_sales(_state_rows(latest_sale_changes(log)))
 
 
 def merge_sale_changes(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert one batch of change records into a current-state table that keeps its
-    version columns (approx_created, _seq); rerunning a batch changes nothing."""
+    """Upsert one batch of change records into the kept sale state.
+
+    The state holds each sale's newest record with its version (approx_created, _seq),
+    removals included, so late or repeated records never bring a removed sale back.
+    ``live_sales`` reads the sales from it.
+    """
     new = _state_rows(latest_sale_changes(batch))
     both = current.withColumn("_src", F.lit(0)).unionByName(
-        new.filter(F.lit(True)).withColumn("_src", F.lit(1)))
+        new.withColumn("_src", F.lit(1)))
     cols = [c for c in new.columns if c != "id_venda"]
-    merged = latest_per_key(both, ["id_venda"], ["approx_created", "_seq", "_src"], keep=cols)
-    return merged.filter(F.col("event_name") != "REMOVE")
+    return latest_per_key(both, ["id_venda"], ["approx_created", "_seq", "_src"], keep=cols)
+
+
+def live_sales(state: DataFrame) -> DataFrame:
+    """Sales whose newest record is not a removal."""
+    return state.filter(F.col("event_name") != "REMOVE").drop("event_name", "approx_created", "_seq")
 
 
 def silver_sales(bronze: DataFrame) -> DataFrame:

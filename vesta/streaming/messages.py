@@ -34,15 +34,17 @@ FRAUD_LIMIT = 5000.0
 def read_topic(spark: SparkSession, tables_dir: str, stream: bool = False,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic dump as a batch or as a file stream from the earliest offset."""
+    path = os.path.join(tables_dir, "txn_messages.parquet")
     if not stream:
-        from vesta.sources.tables import spread_small_input
-
-        path = os.path.join(tables_dir, "txn_messages.parquet")
-        return spread_small_input(spark.read.schema(TOPIC_SCHEMA).parquet(path), path)
-    r = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", "txn_messages.parquet")
+        return spark.read.schema(TOPIC_SCHEMA).parquet(path)
+    r = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(tables_dir)
+    # A file stream reads folders: a table of one file is named within its own folder.
+    files = spark.read.schema(TOPIC_SCHEMA).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith("/txn_messages.parquet"):
+        return r.option("pathGlobFilter", "txn_messages.parquet").parquet(tables_dir)
+    return r.parquet(path)
 
 
 # Every message field is parsed as a variant so its JSON type stays visible.
