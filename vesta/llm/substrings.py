@@ -80,7 +80,7 @@ def _split_by(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[
         [x.tobytes() for x in np.split(c[order], firsts[1:])] if len(keys) else [] for c in columns]
 
 
-def repeated_runs(docs: DataFrame, length: int = 13, group_size: int = 2_500_000) -> DataFrame:
+def repeated_runs(docs: DataFrame, length: int = 13, group_size: int = 2_000_000) -> DataFrame:
     """``(doc_id, at)``: starts of word runs that also start in a smaller ``doc_id``.
 
     ``docs`` has ``doc_id bigint`` and ``text``. ``at`` holds int32 word positions; only
@@ -96,7 +96,7 @@ def repeated_runs(docs: DataFrame, length: int = 13, group_size: int = 2_500_000
         start, share = shared.value
         for batch in batches:
             doc_ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            for block in ft.blocks(batch.column("text"), 8 << 20):
+            for block in ft.blocks(batch.column("text"), 3 << 20):
                 code, row, at = _suffixes(block, length)
                 if not len(code):
                     continue
