@@ -21,7 +21,7 @@ from vesta.llm import flat_text as ft
 from vesta.llm.common import bounded_sample
 from vesta.llm.linear import fit_svm
 
-COLUMNS = 8192
+COLUMNS = 4096
 #: ISO 639-1 codes by family. A language outside the table is a family of its own.
 FAMILIES = {
     "germanic": ("en", "de", "nl", "sv", "da", "no", "nb", "nn", "is", "af", "lb"),
@@ -50,7 +50,7 @@ def _columns(block: ft.Block) -> tuple[np.ndarray, np.ndarray]:
     """Column of the three-byte run at every byte, and the runs per document."""
     data = np.concatenate([ft.lower_ascii(block.data), np.zeros(2, np.uint8)]).astype(np.uint32)
     code = (data[:-2] << np.uint32(16)) | (data[1:-1] << np.uint32(8)) | data[2:]
-    column = (code * np.uint32(2654435761)) >> np.uint32(32 - 13)
+    column = (code * np.uint32(2654435761)) >> np.uint32(32 - 12)
     return column, np.diff(block.bounds)
 
 
@@ -66,7 +66,7 @@ def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["lang", "vector"])
 
 
-def fit_languages(labelled: DataFrame, per_language: int = 600) -> Model:
+def fit_languages(labelled: DataFrame, per_language: int = 500) -> Model:
     """Fit on about ``per_language`` rows of each language in ``labelled(doc_id, text, lang)``."""
     sample = bounded_sample(labelled.where("text <> ''"), "lang", per_language)
     rows = (sample.select("lang", "text").mapInArrow(_vectors, "lang string, vector binary")
