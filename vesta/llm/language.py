@@ -12,7 +12,6 @@ from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -121,11 +120,11 @@ def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         for batch in texts:
             found = [(np.zeros(0, object), np.zeros(0))]
-            for block in ft.blocks(pa.array(batch, pa.string())):
+            for block in ft.blocks(batch):
                 if not model.families:
                     found.append((np.full(len(block.bounds) - 1, "und", object),
                                   np.zeros(len(block.bounds) - 1)))
@@ -136,10 +135,11 @@ def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
                     sums = np.r_[0.0, np.cumsum(weight[column], dtype=np.float64)]
                     margins[:, j] = np.diff(sums[block.bounds]) / np.maximum(1, sizes) + model.bias[j]
                 found.append(_decide(margins, model))
-            yield pd.DataFrame({"lang_pred": np.concatenate([f[0] for f in found]),
-                                "score": np.concatenate([f[1] for f in found])})
+            yield pa.StructArray.from_arrays(
+                [pa.array(np.concatenate([f[0] for f in found]), pa.string()),
+                 pa.array(np.concatenate([f[1] for f in found]))], ["lang_pred", "score"])
 
-    judge = F.pandas_udf(predict, "lang_pred string, score double")
+    judge = F.arrow_udf(predict, "lang_pred string, score double")
     letters = F.coalesce(F.rlike("text", F.lit(r"\p{L}")), F.lit(False))
     plain = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
     return (docs.select(*plain, judge("text").alias("_judged"))

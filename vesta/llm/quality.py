@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -123,14 +122,14 @@ def score_quality(docs: DataFrame, model: Model | None) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def judge(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def judge(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         for batch in texts:
             if model is None:
-                yield pd.Series(np.full(len(batch), 0.5))
+                yield pa.array(np.full(len(batch), 0.5))
                 continue
-            x = _binned(measures(pa.array(batch, pa.string())), model.edges)
+            x = _binned(measures(batch), model.edges)
             z = x @ model.weights[:-1] + model.weights[-1]
-            yield pd.Series(1 / (1 + np.exp(-np.clip(z, -30, 30))))
+            yield pa.array(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
-    return docs.select("doc_id", F.pandas_udf(judge, "double")("text").alias("score"))
+    return docs.select("doc_id", F.arrow_udf(judge, "double")("text").alias("score"))
