@@ -139,3 +139,40 @@ def test_topic_stored_as_a_folder_streams_all_rows(spark, small, scratch):
     (read_topic(spark, tables, stream=True).writeStream.format("parquet").trigger(availableNow=True)
      .option("checkpointLocation", out + "_state").start(out).awaitTermination())
     assert spark.read.parquet(out).count() == batch.count()
+
+
+def test_stream_job_over_late_batches_equals_batch(spark, scratch):
+    import os
+
+    from vesta.streaming import job
+
+    # Made-up payloads: (id, second); the first batch holds only a truncated message.
+    batches = [[], [("a", 0), ("b", 10), ("c", 20), ("d", 50), ("e", 55), ("f", 58), ("g", 59)],
+               [("a", 0), ("late", 5), ("h", 115)], [("later", 57), ("c", 20)]]
+    tables = os.path.join(scratch, "late_topic")
+    topic = os.path.join(tables, "txn_messages.parquet")
+    start = int(T0.replace(tzinfo=dt.timezone.utc).timestamp())
+    runner = job.StreamJob(spark, os.path.join(scratch, "late_job"))
+    offset = 0
+    for batch in batches:
+        values = ['{"txn_id": "%s", "usr": "1", "val": 1, "ts": %d}' % (t, 1000 * (start + s))
+                  for t, s in batch] or ['{"txn_id": "x", "usr']
+        rows = [("t", 0, offset + i, "k", v, T0 + dt.timedelta(seconds=200 + offset + i))
+                for i, v in enumerate(values)]
+        offset += len(rows)
+        spark.createDataFrame(rows, M.TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(topic)
+        counts = {r.sink: r.linhas for r in runner.run(tables).collect()}
+
+    whole = M.enrich(M.first_arrivals(M.decode(M.read_topic(spark, tables))), keep_coordinates=True)
+
+    def rows_of(df, *columns):
+        return sorted(tuple(r) for r in df.select(*columns).collect())
+
+    alert = ("transaction_id", "user_id", "event_time", "n_eventos")
+    want = rows_of(W.velocity_alerts(whole), *alert)
+    assert len(want) > 2 and rows_of(runner.read("velocity_alerts"), *alert) == want
+    assert rows_of(runner.read("enriched"), *whole.columns) == rows_of(whole, *whole.columns)
+    metrics = W.tumbling_metrics(whole)
+    assert rows_of(runner.read("window_metrics"), *metrics.columns) == rows_of(metrics, *metrics.columns)
+    assert counts == {"dead_letters": 1, "enriched": 10, "fraud_alerts": 0,
+                      "window_metrics": metrics.count(), "velocity_alerts": len(want)}

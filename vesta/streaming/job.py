@@ -11,8 +11,9 @@ micro-batch is handled in ``foreachBatch``:
   each id within itself and drops ids already present in earlier batches;
 * tumbling window metrics are recomputed for the event days the batch touched
   and those day partitions are replaced;
-* velocity alerts for the batch's events are computed against the user's
-  earlier events that fall in the look-back window.
+* velocity alerts are computed for the batch's events and, as a late event also
+  counts for those that follow it, for the same users' later events; an alert whose
+  count has grown is written again, and ``read`` returns the newest one.
 
 The checkpoint (one per job run folder) records committed batches, so a stop
 and restart resumes after the last committed batch.
@@ -21,10 +22,12 @@ and restart resumes after the last committed batch.
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vesta.operators.dedup import latest_per_key
 from vesta.streaming import messages as M
 from vesta.streaming import windows as W
 
@@ -39,8 +42,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(path))
+    # Written as the partition's own folder, so that a batch without rows keeps its columns.
+    df.write.mode("overwrite").parquet(f"{path}/_batch={batch_id}")
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
@@ -87,16 +90,20 @@ class StreamJob:
         _write_batch(M.topic_records(public, "user_id"), self.path("enriched_topic"), batch_id)
         _write_batch(M.topic_records(alerts_df, "user_id"), self.path("alerts_topic"), batch_id)
 
-        # Velocity: this batch's events against the same users' look-back window.
+        # Velocity: the same users' events, from one window before the batch to one after.
         everything = spark.read.parquet(self.path("enriched")).filter(F.col("_batch") <= batch_id)
         bounds = new.agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).head()
         if bounds.lo is not None:
+            reach = timedelta(seconds=self.vw)
             users = new.select("user_id").distinct()
             history = everything.join(users, "user_id", "left_semi").filter(
-                (F.col("event_time") >= F.lit(bounds.lo) - F.expr(f"INTERVAL {self.vw} SECONDS"))
-                & (F.col("event_time") <= F.lit(bounds.hi)))
-            alerts = W.velocity_alerts(history, self.vw, self.limit)
-            alerts = alerts.join(new.select("transaction_id"), "transaction_id", "left_semi")
+                F.col("event_time").between(F.lit(bounds.lo - reach), F.lit(bounds.hi + reach)))
+            alerts = W.velocity_alerts(history, self.vw, self.limit).filter(
+                F.col("event_time") >= F.lit(bounds.lo))
+            published = _earlier(spark, self.path("velocity_alerts"), batch_id)
+            if published is not None:
+                alerts = alerts.join(published.select("transaction_id", "n_eventos"),
+                                     ["transaction_id", "n_eventos"], "left_anti")
             _write_batch(alerts, self.path("velocity_alerts"), batch_id)
 
             # Tumbling windows: recompute the event days this batch touched.
@@ -117,11 +124,16 @@ class StreamJob:
         q.awaitTermination()
         return self.counts()
 
+    def read(self, sink: str) -> DataFrame:
+        """All rows of a sink; of a repeated velocity alert, the newest."""
+        rows = self.spark.read.parquet(self.path(sink))
+        if sink == "velocity_alerts":
+            return latest_per_key(rows, ["transaction_id"], [F.col("_batch")])
+        return rows
+
     def counts(self) -> DataFrame:
-        rows = []
-        for s in SINKS:
-            p = self.path(s)
-            rows.append((s, self.spark.read.parquet(p).count() if _exists(self.spark, p) else 0))
+        rows = [(s, self.read(s).count() if _exists(self.spark, self.path(s)) else 0)
+                for s in SINKS]
         return self.spark.createDataFrame(rows, "sink string, linhas bigint")
 
 
