@@ -2,7 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from vesta.plans import jobs, medallion, txn, web_orders
+from vesta.plans import cdc, jobs, medallion, merges, txn, web_orders
 from vesta.sources.tables import read_table
 
 
@@ -46,3 +46,45 @@ def test_lake_job_is_idempotent(spark, small):
     assert first == second and len(first) == 10
     assert spark.table("lake_curated.cliente_360").count() == dict(
         ((r[0], r[1]), r[2]) for r in first)[("curated", "cliente_360")]
+
+
+def _day_file(spark, landing, day, delivery, rows):
+    return landing.limit(rows).withColumn("anomesdia", F.lit(day)) \
+        .withColumn("entrega", F.lit(delivery).cast("bigint"))
+
+
+def test_backfill_keeps_only_the_last_delivery_of_a_day(spark, small, scratch):
+    out = os.path.join(scratch, "backfill")
+    landing = read_table(spark, small, "txn_landing")
+    first, other = _day_file(spark, landing, "01", 1, 40), _day_file(spark, landing, "02", 1, 10)
+    bad = _day_file(spark, landing, "01", 2, 7).withColumn("status", F.lit("?"))
+    before = {r.anomesdia: r for r in txn.backfill_job(first.union(other), out).collect()}
+    assert before["01"].bronze == 40 and before["01"].aprovadas > 0
+    after = {r.anomesdia: r for r in txn.backfill_job(first.union(bad), out).collect()}
+    assert set(after) == {"01"} and tuple(after["01"]) == ("01", 2, 7, 0, 7, 0.0)
+    folder = lambda layer, day: spark.read.parquet(f"{out}/{layer}/anomesdia={day}").count()
+    assert (folder("bronze", "01"), folder("pass", "01"), folder("quarentena", "01")) == (7, 0, 7)
+    assert folder("gold_regiao", "01") == 0 and folder("bronze", "02") == 10
+
+
+def test_monthly_merges_end_in_the_tables_of_one_pass(spark, small, scratch):
+    customers = read_table(spark, small, "customer_cdc")
+    sales = read_table(spark, small, "sale_change_log")
+    out = os.path.join(scratch, "merges")
+    report = merges.change_merge_job(customers, sales, out).collect()
+    for table, live, whole in [
+            ("clientes", cdc.live_customers, cdc.customer_cdc_merge(customers)),
+            ("vendas", medallion.live_sales, medallion.sales_current_state(sales))]:
+        rows = [r for r in report if r.tabela == table]
+        total = 0
+        for r in rows:
+            total += r.inseridos - r.removidos
+            assert r.linhas == total
+        state = spark.read.parquet(os.path.join(out, table, f"state_{(len(rows) - 1) % 2}"))
+        assert sorted(map(repr, live(state).collect())) == sorted(map(repr, whole.collect()))
+
+
+def test_state_comparison_counts_inserts_updates_and_removals(spark):
+    before = spark.createDataFrame([(1, "a"), (2, None), (3, "c"), (4, "d")], "id int, v string")
+    after = spark.createDataFrame([(1, "a"), (2, None), (3, None), (5, "e")], "id int, v string")
+    assert tuple(merges.compare_states(before, after, "id").head()) == (1, 1, 1, 4)

@@ -1,5 +1,7 @@
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from vesta.plans import cdc, lake
@@ -88,8 +90,41 @@ def test_lake_marts_on_small_tables(spark, small):
     assert all(top[i].faturamento >= top[i + 1].faturamento for i in range(len(top) - 1))
 
 
-def test_star_schema_refuses_bad_values(spark, small):
-    import pytest
-
-    with pytest.raises(lake.StagingError):
-        lake.star_schema(lake.Lake(spark, small))
+def test_star_publishes_readable_rows_and_keeps_the_rest_in_quarantine(spark, small, scratch):
+    lk, out = lake.Lake(spark, small), os.path.join(scratch, "star")
+    star = lake.publish_star(lk, out)
+    unread = spark.read.parquet(f"{out}/quarentena/vendas")
+    assert star["fato_vendas"].count() + unread.count() == lk.raw("vendas_raw").count()
+    assert unread.count() > 0 and unread.filter("colunas_ilegiveis IS NULL").count() == 0
+    assert star["dim_data"].count() == star["fato_vendas"].select("data_venda").na.drop() \
+        .distinct().count()
+
+
+def test_strict_star_load_fails_before_writing(spark, small, scratch):
+    out = os.path.join(scratch, "strict-star")
+    with pytest.raises(lake.StagingError, match="vendas.data_venda"):
+        lake.publish_star(lake.Lake(spark, small), out, strict=True)
+    assert not os.path.exists(out)
+
+
+def test_customer_history_opens_continues_and_closes_versions(spark):
+    day = "2025-0{}-01T00:00:00".format
+    rows = [_cust(1, "Novo", day(1), "I"), _cust(1, "Novo", day(2), "U"),   # goes on
+            _cust(1, None, day(3), "U"), _cust(1, None, day(3), "U"),       # repeated change
+            _cust(1, None, day(4), "D"), _cust(1, None, day(5), "D"),
+            _cust(1, None, day(6), "I"),
+            _cust(2, "Novo", day(1), "I"), _cust(2, "Gold", day(1), "U"),   # tie: U beats I
+            _cust(3, "Novo", day(1), "D"), _cust(None, "Novo", day(1), "I")]
+    changes = spark.createDataFrame(rows, CDC_SCHEMA)
+    got = sorted(((r.id_cliente, r.valid_from, r.segmento, r.valid_to, r.is_current)
+                  for r in cdc.customer_history(changes).collect()), key=lambda r: r[:2])
+    assert got == [(1, day(1), "Novo", day(3), False), (1, day(3), None, day(4), False),
+                   (1, day(6), None, None, True), (2, day(1), "Gold", None, True)]
+
+
+def test_current_versions_are_the_merged_customers(spark, small):
+    changes = lake.Lake(spark, small).raw("customer_cdc")
+    fields = ["id_cliente", *cdc.CUSTOMER_FIELDS]
+    current = cdc.customer_history(changes).filter("is_current").select(fields)
+    merged = cdc.customer_cdc_merge(changes).select(fields)
+    assert sorted(map(repr, current.collect())) == sorted(map(repr, merged.collect()))

@@ -7,7 +7,7 @@ would not take their declared type.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vesta.functions.text import col_of
@@ -36,6 +36,14 @@ def iso_date(c) -> Column:
     return F.when(t.rlike(ISO_DATE_TEXT), F.try_to_date(t, "yyyy-MM-dd"))
 
 
+def utc_month(df: DataFrame, column: str) -> Column:
+    """``yyyy-MM`` in UTC of a timestamp; one without a time zone is taken to be in UTC."""
+    at = F.col(column)
+    if df.schema[column].dataType.typeName() == "timestamp":
+        at = F.to_utc_timestamp(at, F.current_timezone())
+    return F.date_format(at, "yyyy-MM")
+
+
 def slash_date(c) -> Column:
     """``yyyy/MM/dd`` text as a date, NULL when it does not parse."""
     t = col_of(c)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vesta.operators.dedup import latest_per_key
-from vesta.sources.tables import read_table
+from vesta.sources.tables import job_dir, read_table
 
 CUSTOMER_FIELDS = ["nome_cliente", "email", "cidade", "estado", "segmento", "data_cadastro"]
 
@@ -65,6 +65,26 @@ def customer_cdc_merge(cdc: DataFrame) -> DataFrame:
     return live_customers(merge_customer_changes(empty_customer_state(cdc.sparkSession), cdc))
 
 
+def customer_history(cdc: DataFrame) -> DataFrame:
+    """One row per version of a customer with its validity period.
+
+    One change counts per customer and commit time. A change whose data equal the open
+    version's starts nothing new, and a deletion only closes the open version. The window
+    sorts one customer's changes at a time, and spills when they are many.
+    """
+    rows = _flatten(cdc).filter(F.col("id_cliente").isNotNull())
+    changes = latest_per_key(rows, ["id_cliente", "commit_timestamp"], [_op_rank(F.col("op"))],
+                             keep=CUSTOMER_FIELDS + ["op"])
+    in_time = Window.partitionBy("id_cliente").orderBy("commit_timestamp")
+    data = F.when(F.col("op") != "D", F.struct(*CUSTOMER_FIELDS))  # null for a deletion
+    turns = changes.withColumn("_data", data).withColumn("_before", F.lag("_data").over(in_time)) \
+        .filter(~F.col("_data").eqNullSafe(F.col("_before")))
+    versions = turns.withColumn("valid_to", F.lead("commit_timestamp").over(in_time))
+    return versions.filter(F.col("op") != "D").select(
+        "id_cliente", *CUSTOMER_FIELDS, F.col("commit_timestamp").alias("valid_from"), "valid_to",
+        F.col("valid_to").isNull().alias("is_current"))
+
+
 def write_bronze_customers(cdc: DataFrame, path: str) -> DataFrame:
     """Replace the bronze customer table with the newest image per customer."""
     latest_df = customer_cdc_latest(cdc)
@@ -78,3 +98,10 @@ def run_customer_cdc_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_customer_cdc_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return customer_cdc_merge(read_table(spark, base_dir, "customer_cdc"))
+
+
+def run_customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the customer history table and return it."""
+    path = job_dir(spark, "customer_history")
+    customer_history(read_table(spark, base_dir, "customer_cdc")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

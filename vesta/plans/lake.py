@@ -9,10 +9,12 @@ schema) refuses to load when any value does not take its declared type.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vesta.functions.money import money_avg, money_sum
+from vesta.functions.money import as_money, money_avg, money_sum, pct
 from vesta.functions.numbers import (iso_date, lenient_double, lenient_integer, slash_date,
                                      strict_reads)
 from vesta.functions.text import join_labels, title_case, trim_spaces
@@ -20,9 +22,10 @@ from vesta.operators.dedup import latest_per_key
 from vesta.operators.ordered import positions
 from vesta.operators.stats import approx_quantiles, exact_quantiles
 from vesta.plans.cdc import customer_cdc_latest, customer_cdc_merge
-from vesta.sources.tables import read_table
+from vesta.sources.tables import job_dir, read_table
 
 COMPLETED = "Concluída"  # the completed-sale status, exact text
+LOG = logging.getLogger("vesta.lake")
 
 
 class StagingError(ValueError):
@@ -297,6 +300,29 @@ def purchase_sequence(sales: DataFrame) -> DataFrame:
                        "valor_anterior", "valor_seguinte"))
 
 
+def cohort_retention(sales: DataFrame) -> DataFrame:
+    """Buyers and revenue per month of first purchase and months since then.
+
+    Sales are first reduced to one row per customer and month, so the windows below see at
+    most one row per calendar month of a customer, and one per month of a cohort.
+    """
+    month = (F.year("data_venda") * 12 + F.month("data_venda")).cast("int")
+    done = sales.filter((F.col("status_venda") == COMPLETED) & F.col("id_cliente").isNotNull()
+                        & F.col("data_venda").isNotNull())
+    monthly = done.groupBy("id_cliente", month.alias("mes")).agg(
+        F.min(F.date_format("data_venda", "yyyy-MM")).alias("ano_mes"),
+        F.sum(as_money("valor_total")).alias("valor"))
+    customer, cohort = Window.partitionBy("id_cliente"), Window.partitionBy("coorte")
+    placed = monthly.select("id_cliente", "valor", F.min("ano_mes").over(customer).alias("coorte"),
+                            (F.col("mes") - F.min("mes").over(customer)).alias("mes_n"))
+    grouped = placed.groupBy("coorte", "mes_n").agg(
+        F.count("*").alias("clientes"), F.round(F.sum("valor"), 2).cast("double").alias("faturamento"))
+    # Every customer of a cohort bought in its month 0, which makes that the largest count.
+    sized = grouped.withColumn("tamanho", F.max("clientes").over(cohort))
+    return sized.select("coorte", "mes_n", "tamanho", "clientes",
+                        pct("clientes", "tamanho", 1).alias("retencao_pct"), "faturamento")
+
+
 def date_dimension(sales: DataFrame) -> DataFrame:
     """Calendar attributes for every sale date that occurs (not a dense calendar)."""
     d = sales.select("data_venda").filter(F.col("data_venda").isNotNull()).distinct()
@@ -372,55 +398,76 @@ def warehouse_staging_check(lake: Lake) -> DataFrame:
 
 
 def _strict(c: str, t: str):
-    v = F.trim(F.col(c))
-    v = F.when(v == "", F.lit(None).cast("string")).otherwise(v)
-    if t == "date":
-        return F.to_date(v, "yyyy-MM-dd").alias(c)
-    if t == "string":
-        return v.alias(c)
-    return v.cast(t).alias(c)
-
-
-FACT_COLUMNS = [("id_venda", "bigint"), ("id_cliente", "bigint"), ("id_produto", "bigint"),
-                ("id_loja", "bigint"), ("id_vendedor", "bigint"), ("data_venda", "date"),
-                ("quantidade", "int"), ("preco_unitario", "double"),
-                ("desconto_percentual", "int"), ("valor_total", "double"),
-                ("forma_pagamento", "string"), ("canal_venda", "string"),
-                ("status_venda", "string")]
-
-
-def star_schema(lake: Lake, check: bool = True) -> dict[str, DataFrame]:
-    """Strictly typed star schema on natural keys; refuses to build on bad values."""
-    if check:
+    v = F.trim(F.col(c).cast("string"))
+    v = F.when(v != "", v)
+    if t in ("date", "date_slash"):
+        return F.try_to_date(v, "yyyy-MM-dd" if t == "date" else "yyyy/MM/dd").alias(c)
+    return v.try_cast(t).alias(c)
+
+
+# Published columns and types per table of the star, and the staging table each comes from.
+STAR_COLUMNS = {
+    "fato_vendas": ("vendas", {
+        "id_venda": "bigint", "id_cliente": "bigint", "id_produto": "bigint",
+        "id_loja": "bigint", "id_vendedor": "bigint", "data_venda": "date",
+        "quantidade": "int", "preco_unitario": "double", "desconto_percentual": "int",
+        "valor_total": "double", "forma_pagamento": "string", "canal_venda": "string",
+        "status_venda": "string"}),
+    "dim_produto": ("produtos", {
+        "id_produto": "bigint", "nome_produto": "string", "categoria": "string",
+        "marca": "string", "preco_lista": "double", "ativo": "string"}),
+    "dim_cliente": ("clientes", {
+        "id_cliente": "bigint", "nome_cliente": "string", "email": "string",
+        "cidade": "string", "estado": "string", "segmento": "string",
+        "data_cadastro": "date_slash"}),
+    "dim_loja": ("lojas", {
+        "id_loja": "bigint", "nome_loja": "string", "cidade": "string", "estado": "string",
+        "tipo_loja": "string"}),
+    "dim_vendedor": ("vendedores", {
+        "id_vendedor": "bigint", "nome_vendedor": "string", "id_loja": "bigint",
+        "equipe": "string"}),
+}
+
+
+def star_schema(lake: Lake) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """The strictly typed star on natural keys, and the staged rows it leaves out.
+
+    A staged row with any value that does not read as its column's type goes, as landed
+    and with the names of those columns, to the quarantine of its staging table. All other
+    rows are published; nulls and ids without a dimension row are no fault.
+    """
+    published, quarantined = {}, {}
+    for name, (table, types) in STAR_COLUMNS.items():
+        staged = (lake.latest_customers() if table == "clientes"
+                  else lake.raw(STAGING_TYPES[table][0]))
+        unreadable = join_labels([(strict_reads(F.col(c).cast("string"), t) == F.lit(False), c)
+                                  for c, t in types.items()])
+        staged = staged.withColumn("colunas_ilegiveis", unreadable)
+        published[name] = staged.filter(F.col("colunas_ilegiveis").isNull()).select(
+            *[_strict(c, t) for c, t in types.items()])
+        quarantined[table] = staged.filter(F.col("colunas_ilegiveis").isNotNull())
+    published["dim_data"] = date_dimension(published["fato_vendas"])
+    return published, quarantined
+
+
+def publish_star(lake: Lake, out_dir: str, strict: bool = False) -> dict[str, DataFrame]:
+    """Write the star and its quarantine, replacing them, and return the published tables.
+
+    ``strict`` refuses the whole load, before anything is written, if any value does not read.
+    """
+    if strict:
         bad = warehouse_staging_check(lake).collect()  # one row per failing column
         if bad:
             names = ", ".join(f"{r.table_name}.{r.column_name} ({r.bad_values})" for r in bad)
             raise StagingError(f"staging values do not take their types: {names}")
-    fact = lake.raw("vendas_raw").select(*[_strict(c, t) for c, t in FACT_COLUMNS])
-    dims = {
-        "dim_produto": lake.raw("produtos_raw").select(
-            _strict("id_produto", "bigint"), _strict("nome_produto", "string"),
-            _strict("categoria", "string"), _strict("marca", "string"),
-            _strict("preco_lista", "double"), _strict("ativo", "string")),
-        "dim_cliente": refined_customers(lake.latest_customers()),
-        "dim_loja": lake.raw("lojas_raw").select(
-            _strict("id_loja", "bigint"), _strict("nome_loja", "string"),
-            _strict("cidade", "string"), _strict("estado", "string"),
-            _strict("tipo_loja", "string")),
-        "dim_vendedor": lake.raw("vendedores_raw").select(
-            _strict("id_vendedor", "bigint"), _strict("nome_vendedor", "string"),
-            _strict("id_loja", "bigint"), _strict("equipe", "string")),
-    }
-    dims["dim_data"] = date_dimension(fact)
-    return {"fato_vendas": fact, **dims}
-
-
-def publish_star(lake: Lake, out_dir: str) -> int:
-    """Write the fact and dimensions, replacing them; return the fact row count."""
-    star = star_schema(lake)
-    for name, df in star.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    return lake.spark.read.parquet(f"{out_dir}/fato_vendas").count()
+    published, quarantined = star_schema(lake)
+    for table, rows in quarantined.items():
+        rows.write.mode("overwrite").parquet(f"{out_dir}/quarentena/{table}")
+    for name, rows in published.items():
+        rows.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    star = {name: lake.spark.read.parquet(f"{out_dir}/{name}") for name in published}
+    LOG.info("fato_vendas: %d rows published", star["fato_vendas"].count())
+    return star
 
 
 def star_monthly_revenue(star: dict[str, DataFrame]) -> DataFrame:
@@ -582,6 +629,10 @@ def run_purchase_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
     return purchase_sequence(Lake(spark, base_dir).sales())
 
 
+def run_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohort_retention(Lake(spark, base_dir).sales())
+
+
 def run_date_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     return date_dimension(Lake(spark, base_dir).sales())
 
@@ -591,11 +642,12 @@ def run_warehouse_staging_check(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def run_star_schema_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_schema(Lake(spark, base_dir))["fato_vendas"]
+    return publish_star(Lake(spark, base_dir), job_dir(spark, "star_schema"))["fato_vendas"]
 
 
 def run_star_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_monthly_revenue(star_schema(Lake(spark, base_dir)))
+    published, _ = star_schema(Lake(spark, base_dir))
+    return star_monthly_revenue(published)
 
 
 def run_constraint_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -720,3 +772,41 @@ SELECT status_venda, count(*) AS total_vendas,
          AS percentual
 FROM e GROUP BY status_venda
 """
+
+COHORT_RETENTION_SQL = ENRICHED_SALES_SQL + """,
+m AS (SELECT *, min(ano_mes) OVER (PARTITION BY id) AS coorte
+      FROM (SELECT id_cliente AS id, strftime(data_venda, '%Y-%m') AS ano_mes, valor_total FROM rs
+            WHERE status_venda = 'Concluída' AND id_cliente IS NOT NULL AND data_venda IS NOT NULL)),
+g AS (SELECT coorte, datediff('month', strptime(coorte, '%Y-%m'), strptime(ano_mes, '%Y-%m')) AS n,
+             count(DISTINCT id) AS clientes,
+             round(sum(CAST(valor_total AS DECIMAL(28,6))), 2)::DOUBLE AS faturamento
+      FROM m GROUP BY ALL),
+t AS (SELECT coorte, count(DISTINCT id) AS tamanho FROM m GROUP BY coorte)
+SELECT coorte, n::INT AS mes_n, tamanho, clientes,
+       round(CAST(100.0 * clientes / tamanho AS DECIMAL(38,12)), 1)::DOUBLE AS retencao_pct, faturamento
+FROM g JOIN t USING (coorte)
+"""
+
+STAR_MONTHLY_REVENUE_SQL = f"""
+WITH f AS (
+  SELECT {_i('id_produto')} AS id_produto, TRY_CAST(trim(data_venda) AS DATE) AS data_venda,
+         {_d('valor_total')} AS valor_total
+  FROM vendas_raw
+  WHERE trim(status_venda) = 'Concluída'
+    AND {' AND '.join(f"(coalesce(trim({c}), '') = '' OR {_i(c)} IS NOT NULL)"
+                      for c in ['id_venda', 'id_cliente', 'id_produto', 'id_loja', 'id_vendedor'])}
+    AND {' AND '.join(f"(coalesce(trim({c}), '') = '' OR {_i(c, 'INTEGER')} IS NOT NULL)"
+                      for c in ['quantidade', 'desconto_percentual'])}
+    AND {' AND '.join(f"(coalesce(trim({c}), '') = '' OR {_d(c)} IS NOT NULL)"
+                      for c in ['preco_unitario', 'valor_total'])}
+    AND (coalesce(trim(data_venda), '') = ''
+         OR (regexp_full_match(trim(data_venda), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+             AND TRY_CAST(trim(data_venda) AS DATE) IS NOT NULL))),
+p AS (SELECT {_i('id_produto')} AS id_produto, nullif(trim(categoria), '') AS categoria
+      FROM produtos_raw
+      WHERE (coalesce(trim(id_produto), '') = '' OR {_i('id_produto')} IS NOT NULL)
+        AND (coalesce(trim(preco_lista), '') = '' OR {_d('preco_lista')} IS NOT NULL))
+SELECT strftime(data_venda, '%Y-%m') AS ano_mes, categoria,
+       round(sum(CAST(valor_total AS DECIMAL(28,6))), 2)::DOUBLE AS faturamento
+FROM f JOIN p USING (id_produto) WHERE data_venda IS NOT NULL GROUP BY ALL
+"""

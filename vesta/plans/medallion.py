@@ -68,10 +68,19 @@ def _seq(c):
     return F.col(c).try_cast("decimal(38,0)")
 
 
+def _sale_id(pk):
+    return F.regexp_extract(pk, r"^VENDA#(\d+)$", 1).try_cast("bigint")
+
+
+def readable_changes(log: DataFrame) -> DataFrame:
+    """The raw records that parse and name a sale."""
+    pk = F.from_json("raw_event", EVENT_SCHEMA)["dynamodb"]["Keys"]["pk"]["S"]
+    return log.filter(_sale_id(pk).isNotNull())
+
+
 def latest_sale_changes(log: DataFrame) -> DataFrame:
     """Newest record per sale id by (creation time, sequence number)."""
-    ev = parse_events(log).withColumn(
-        "id_venda", F.regexp_extract("pk", r"^VENDA#(\d+)$", 1).try_cast("bigint"))
+    ev = parse_events(log).withColumn("id_venda", _sale_id("pk"))
     ev = ev.filter(F.col("id_venda").isNotNull()).withColumn("_seq", _seq("sequence_number"))
     return latest_per_key(ev, ["id_venda"], ["approx_created", "_seq"],
                           keep=["event_name", "img", "approx_created", "_seq"])
@@ -99,14 +108,16 @@ def sales_current_state(log: DataFrame) -> DataFrame:
     return live_sales(_state_rows(latest_sale_changes(log)))
 
 
-def merge_sale_changes(current: DataFrame, batch: DataFrame) -> DataFrame:
+def merge_sale_changes(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Upsert one batch of change records into the kept sale state.
 
     The state holds each sale's newest record with its version (approx_created, _seq),
     removals included, so late or repeated records never bring a removed sale back.
-    ``live_sales`` reads the sales from it.
+    ``live_sales`` reads the sales from it. Without a current state the batch founds one.
     """
     new = _state_rows(latest_sale_changes(batch))
+    if current is None:
+        return new
     both = current.withColumn("_src", F.lit(0)).unionByName(
         new.withColumn("_src", F.lit(1)))
     cols = [c for c in new.columns if c != "id_venda"]
