@@ -122,6 +122,11 @@ def test_lines_of_a_site_go(spark, none):
     assert got[3].text == f"story 3 {'x' * 30}\n" and got[3].n_dropped == 2
     assert got[90].n_dropped == 0 and got[91].text is None and got[92].text == "Menu" and got[93].text == ""
     assert drop_boilerplate(none).count() == 0
+    frame = "\n".join(f"Entry {i} of a long menu" for i in range(9))
+    rows = [(i, f"{frame}\nshort story {i}", "a") for i in range(20)]
+    got = by_id(drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert sorted(r.n_dropped for r in got.values()) == [0] + [9] * 19
+    assert all(r.text == (f"short story {i}" if r.n_dropped else rows[i][1]) for i, r in got.items())
 
 
 def test_mix_meets_its_targets(docs, texts, none):

@@ -36,9 +36,11 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", ratio: float = 0.02,
 
     Lines are compared trimmed; blank lines stay. All columns and rows are kept and two are
     added: ``n_lines`` and ``n_dropped``. Rows without a host form a host of their own. A
-    null text stays null with 0 lines. Where the lines to drop hold more than
-    ``most_dropped`` of a text, the page is a copy of others rather than a page with a
-    frame around it; it is left whole, for near-duplicate removal to judge.
+    null text stays null with 0 lines.
+
+    Where the lines to drop hold more than ``most_dropped`` of a text, it may be a short text
+    in a long frame or one of several versions of a page. Of all such texts of a host that
+    would lose the same lines, one is left whole, so what they share is never lost.
     """
     found = stored(boilerplate_lines(docs, host, ratio, least_pages))
     plain = [c for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")]
@@ -47,11 +49,17 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", ratio: float = 0.02,
         F.col(f"d.{host}").eqNullSafe(F.col("_host")), "left")
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda x: ~F.array_contains("_codes", _line_code(x)))
-    cleaned = F.when(F.col("_codes").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return (joined.withColumn("_cleaned", cleaned)
-            .withColumn("_cleaned", F.when(
-                F.length("_cleaned") < (1 - most_dropped) * F.length("text"),
-                F.col("text")).otherwise(F.col("_cleaned")))
+    cleaned = joined.withColumn("_cleaned", F.when(F.col("_codes").isNull(), F.col("text"))
+                                .otherwise(F.array_join(kept, "\n")))
+
+    lost = F.array_sort(F.array_intersect(F.transform(lines, _line_code), F.col("_codes")))
+    page = F.xxhash64("text")
+    whole = stored(cleaned.where(F.length("_cleaned") < (1 - most_dropped) * F.length("text"))
+                   .groupBy("_host", F.xxhash64(lost).alias("lost")).agg(F.min(page).alias("_whole"))
+                   .select("_whole").distinct())
+    return (cleaned.join(whole, page == F.col("_whole"), "left")
+            .withColumn("_cleaned", F.when(F.col("_whole").isNotNull(), F.col("text"))
+                        .otherwise(F.col("_cleaned")))
             .select(*[F.col("_cleaned").alias("text") if c == "text" else F.col(f"d.{c}") for c in plain],
                     F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
                     F.coalesce(F.size(lines) - F.size(F.split("_cleaned", "\n")), F.lit(0))
