@@ -18,10 +18,11 @@ from vesta.llm.near_duplicates import keep_one_of_each
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any letter; fill ``lang`` where it is null."""
+    """Drop documents without any letter; fill ``lang`` where it is null and can be learned."""
     model = fit_languages(docs.where("lang IS NOT NULL"))
-    judged = identify_languages(docs, model).where("lang_pred <> 'und'")
-    return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    judged = identify_languages(docs.where(F.rlike("text", F.lit(r"\p{L}"))), model)
+    learned = F.col("lang_pred") if model.families else F.lit(None)
+    return judged.withColumn("lang", F.coalesce("lang", learned)).select(docs.columns)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from vesta.llm.boilerplate import drop_boilerplate
 from vesta.llm.contamination import contaminated_documents, find_near
 from vesta.llm.embeddings import link_vectors
@@ -129,6 +130,12 @@ def test_lines_of_a_site_go(spark, none):
     assert all(r.text == (f"short story {i}" if r.n_dropped else rows[i][1]) for i, r in got.items())
 
 
+def test_texts_stay_where_no_language_is_known(spark, docs, texts):
+    kept = by_id(keep_known_languages(spark, docs, ""))
+    assert set(kept) == {i for i, t in texts.items() if re.search(r"[^\W\d_]", t or "")}
+    assert {r.lang for r in kept.values()} == {None}
+
+
 def test_mix_meets_its_targets(docs, texts, none):
     assert highest_quotients([53, 24, 23], 7) == [3, 2, 2] and highest_quotients([], 3) == []
     assert capped_targets([10, 100], [3, 1], 60) == [20, 40]
