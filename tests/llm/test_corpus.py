@@ -148,10 +148,14 @@ def test_mix_meets_its_targets(docs, texts, none):
         taken[r.source] += r.taken
         target[r.source] = r.target
     assert all(abs(taken[s] - t) <= 64 for s, t in target.items())
-    words = Counter()
+    copies = Counter()
     for r in take_mix(docs).collect():
-        words[r.doc_id] += len(r.text.encode().split())
-    assert words == Counter({r.doc_id: r.taken for r in rows if r.taken})
+        assert r.text == texts[r.doc_id]
+        copies[r.doc_id] += 1
+    assert copies == Counter({r.doc_id: n for r in rows if r.size and (n := int(r.taken / r.size + 0.5))})
+    assert any(r.taken % r.size for r in rows if r.size)
+    odd = docs.withColumn("doc_id", F.when(F.col("doc_id") < 20, F.lit(1)))
+    assert take_mix(odd, weights=[1], share=2.0).count() == 2 * sum(r.size > 0 for r in rows)
     assert mix_sources(none).count() == 0
 
 

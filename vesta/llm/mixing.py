@@ -4,8 +4,8 @@ A corpus is cut into shards by document id. Inside a shard, a source's documents
 seeded random order and form one line of words, cut into blocks of equal size. Blocks are
 seats: the highest quotients ``target / (2 * seats + 1)`` win them, first among sources,
 then among a source's shards. Each shard takes the first blocks of its line, as many as
-its quota, going round again where the quota exceeds the line. So whole documents are
-taken, but for the one at which the quota ends.
+its quota, going round again where the quota exceeds the line. The mixed corpus has whole
+documents only: the one at which a quota ends is rounded to a whole copy or none.
 """
 
 from __future__ import annotations
@@ -64,13 +64,15 @@ def capped_targets(sizes: Sequence[int], weights: Sequence[float], total: float,
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
-                most_repeats: float = 2.0, seed: int = 7, block_words: int = 64) -> DataFrame:
+                most_repeats: float = 2.0, seed: int = 7, block_words: int = 64,
+                carried: Sequence[str] = ()) -> DataFrame:
     """How many words of each document the mix takes.
 
     ``weights`` repeat over the sources in code point order, a null source last; ``share``
     is the mix's size as a part of all words. Returns ``doc_id``, ``source``, ``size``
     (words of the text, 0 for null), ``source_size``, ``target`` and ``taken`` (repeats
-    counted, at most ``most_repeats`` x size), one row per input row. Reruns agree.
+    counted, at most ``most_repeats`` x size), one row per input row, after the columns named
+    in ``carried``. Reruns agree.
 
     The totals per source and shard pass through the driver. The number of shards grows
     with the square root of the corpus (14,000 at 2 x 10^13 words), so both that table and
@@ -79,7 +81,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     text = F.trim(F.regexp_replace("text", WORD_GAP, " "))
     size = F.when(F.coalesce(F.length(text), F.lit(0)) == 0, 0).otherwise(
         F.length(text) - F.length(F.replace(text, F.lit(" "))) + 1)
-    sized = stored(docs.select("doc_id", "source", size.cast("long").alias("size")))
+    sized = stored(docs.select(*carried, "doc_id", "source", size.cast("long").alias("size")))
     totals = {r["source"]: r["size"] for r in
               sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     sources = sorted(totals, key=lambda s: (s is None, s or ""))
@@ -111,29 +113,26 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     rows = placed.alias("p").join(q, F.expr("p.source <=> q.source AND p.shard = q.shard"))
     whole = F.expr("CASE WHEN held > 0 THEN quota DIV held ELSE 0 END")
     rest = F.expr("CASE WHEN held > 0 THEN quota % held ELSE 0 END")
-    return (rows.select("p.doc_id", "p.source", "p.size", "source_size", "target",
+    return (rows.select(*carried, "p.doc_id", "p.source", "p.size", "source_size", "target",
                         (F.col("end") - F.col("p.size")).alias("start"),
                         whole.alias("whole"), rest.alias("rest"))
             .withColumn("part", F.greatest(F.lit(0), F.least(
                 F.col("size"), F.col("rest") - F.col("start"))))
-            .select("doc_id", "source", "size", "source_size", "target",
+            .select(*carried, "doc_id", "source", "size", "source_size", "target",
                     (F.col("whole") * F.col("size") + F.col("part")).alias("taken")))
 
 
 def take_mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: each document repeated as often as the mix takes it.
 
-    Adds ``copy`` (1, 2, ...). The last copy of a document that stands at the end of a
-    quota holds only the words taken. Documents of which nothing is taken are left out.
+    Adds ``copy`` (1, 2, ...). Texts are never cut: a copy of which the mix takes less than
+    half is left out, any other is whole. Rows count on their own, also those without an id
+    or with the id of another. Documents of which nothing is taken are left out.
     """
-    taken = mix_sources(docs, **options).select(
-        F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    copies = F.expr("sequence(1, CAST(ceil(_taken / _size) AS INT))")
-    words = F.least(F.col("_size"), F.col("_taken") - (F.col("copy") - 1) * F.col("_size"))
-    head = F.array_join(F.slice(F.split(F.ltrim("text"), WORD_GAP), 1, words.cast("int")), " ")
     plain = [c for c in docs.columns if c != "copy"]
-    return (docs.select(*plain).join(taken.where("_taken > 0").dropDuplicates(["_id"]),
-                                     F.col("doc_id") == F.col("_id"))
-            .withColumn("copy", F.explode(copies))
-            .withColumn("text", F.when(words < F.col("_size"), head).otherwise(F.col("text")))
+    rows = stored(docs.select(*plain).withColumn("_row", F.monotonically_increasing_id()))
+    copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).cast("int")
+    taken = mix_sources(rows, **options, carried=["_row"]).select("_row", copies.alias("_copies"))
+    return (rows.join(taken.where("_copies > 0"), "_row")
+            .withColumn("copy", F.explode(F.expr("sequence(1, _copies)")))
             .select(*plain, "copy"))
