@@ -186,6 +186,13 @@ def test_text_probabilities(spark, docs, texts, none):
         assert got[i].score < 0
     assert score_texts(none, F.lit(True)).count() == 0
     assert score_texts(docs, F.lit(False)).agg(F.max("n_known")).head()[0] == 0
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choices(["ab", "cd", "ef"], k=4000))) for i in range(40)]
+    rows += [(40, "qz " * 10), (41, "jk " * 10), (42, "qz"), (43, "qk")]
+    seldom = by_id(score_texts(spark.createDataFrame(rows, "doc_id int, text string"), F.col("doc_id") < 42))
+    assert seldom[42].score > seldom[43].score + 0.5
+    whole = by_id(score_texts(docs, F.col("doc_id") % 5 != 0, common_share=1.0, common_bytes=1.0))
+    assert all(whole[i].score == pytest.approx(r.score) and whole[i].n_known == r.n_known for i, r in got.items())
     ends = spark.createDataFrame([(i, c) for i, c in enumerate("abc")], "doc_id int, text string")
     assert sum(10**r.score for r in score_texts(ends, F.lit(True)).collect()) < 1
 
