@@ -5,11 +5,13 @@ Every function takes ``(spark, tables_dir)`` and runs over whole tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vesta.llm.boilerplate import drop_boilerplate
-from vesta.llm.common import fold, read_table
+from vesta.llm.common import fold, read_table, stored
 from vesta.llm.contamination import contaminated_documents
 from vesta.llm.embeddings import link_vectors
 from vesta.llm.language import fit_languages, identify_languages
@@ -17,8 +19,10 @@ from vesta.llm.language_model import score_texts
 from vesta.llm.mixing import mix_sources
 from vesta.llm.near_duplicates import join_similar
 from vesta.llm.quality import fit_quality, score_quality
+from vesta.llm.secret_scan import BASE_RULES, find_secrets
 from vesta.llm.substrings import drop_repeated_passages
 from vesta.llm.urls import judge_urls
+from vesta.llm.vector_codes import LARGEST, encode_vectors, fit_codebooks
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,3 +91,33 @@ def boilerplate_free_documents(spark: SparkSession, tables_dir: str) -> DataFram
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the weighted mix of sources takes from every document."""
     return mix_sources(read_table(spark, tables_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sixteen-byte code of every embedding, its error, and a digest of the codebooks."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    books = fit_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel())).encode()).hexdigest()
+    coded = stored(encode_vectors(vectors, books))
+    total = F.least(F.sum(F.col("error").cast("decimal(38,0)")), F.lit(LARGEST)).cast("long")
+    errors = coded.groupBy("label").agg(total.alias("label_error"))
+    digits = F.transform("code", lambda index: F.lower(F.lpad(F.hex(index), 2, "0")))
+    return (coded.alias("v").join(errors.alias("e"), F.expr("v.label <=> e.label"))
+            .select("vec_id", F.array_join(digits, "").alias("code"), "error", "label_error",
+                    F.lit(digest).alias("codebooks_sha256")))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: counts and a digest of the base kinds, and all spans."""
+    found = find_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    kinds = [rule.kind for rule in BASE_RULES]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def of(wanted: list[str]) -> Column:
+        return F.filter("spans", lambda s: s.kind.isin(wanted))
+
+    counts = [F.size(of([kind])).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return found.select("doc_id", *counts, F.sha2(listed(of(kinds)), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
