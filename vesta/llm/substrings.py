@@ -10,7 +10,8 @@ internal node at depth ``length``: a repeat. The node's smallest document keeps
 
 Copies inside one block of documents are settled before the shuffle, so a passage that
 sits in a third of all documents reaches its group once per block and not once per
-document. Two different runs get equal codes with a chance of about 2^-64 per pair.
+document. Two different runs get equal codes with a chance of about 2^-64, and of 2^-46 if
+they begin with the same two words.
 """
 
 from __future__ import annotations
@@ -21,10 +22,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vesta.llm import flat_text as ft
+from vesta.llm.common import stored
 
 PREFIX_BITS = 18
 _REST = np.uint64(64 - PREFIX_BITS)
@@ -83,10 +85,11 @@ def _split_by(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[
 def repeated_runs(docs: DataFrame, length: int = 13, group_size: int = 2_000_000) -> DataFrame:
     """``(doc_id, at)``: starts of word runs that also start in a smaller ``doc_id``.
 
-    ``docs`` has ``doc_id bigint`` and ``text``. ``at`` holds int32 word positions; only
-    documents with such runs have a row. Rows without an id are passed over.
+    ``docs`` has ``doc_id bigint``, ``text`` and ``shift int``, which is added to its positions.
+    ``at`` holds int32 word positions; only documents with such runs have a row. Rows without an
+    id are passed over.
     """
-    docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text", "shift")
     counts = _prefix_counts(docs, length)
     before = np.cumsum(counts) - counts
     homes = int(counts.sum() // group_size) + 1
@@ -96,11 +99,13 @@ def repeated_runs(docs: DataFrame, length: int = 13, group_size: int = 2_000_000
         start, share = shared.value
         for batch in batches:
             doc_ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            shifts = batch.column("shift").to_numpy(zero_copy_only=False)
             for block in ft.blocks(batch.column("text"), 3 << 20):
                 code, row, at = _suffixes(block, length)
                 if not len(code):
                     continue
                 ids = doc_ids[block.first + row]
+                at = at + shifts[block.first + row]
                 order = np.argsort(code, kind="stable")
                 ranked, owner = code[order], ids[order]
                 firsts = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
@@ -149,6 +154,20 @@ def repeated_runs(docs: DataFrame, length: int = 13, group_size: int = 2_000_000
             .applyInPandas(collect, "doc_id bigint, at binary"))
 
 
+def shift_repeated_ids(docs: DataFrame) -> DataFrame:
+    """``docs(doc_id, text)`` with ``shift``: 0, or where rows share an id, the characters before.
+
+    Positions of words stay apart when each row's shift is added to them. Rows of one id meet in
+    one task.
+    """
+    several = stored(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    before = Window.partitionBy("doc_id").orderBy("text").rowsBetween(Window.unboundedPreceding, -1)
+    length = F.coalesce(F.length("text"), F.lit(0))
+    shifted = stored(docs.join(several, "doc_id", "left_semi").withColumn(
+        "shift", F.coalesce(F.sum(length).over(before), F.lit(0)).cast("int")))
+    return docs.join(several, "doc_id", "left_anti").withColumn("shift", F.lit(0)).unionByName(shifted)
+
+
 def drop_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     """Each document without the words of runs that a smaller ``doc_id`` already holds.
 
@@ -157,7 +176,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     words; a text of fewer than ``length`` words keeps them all, as does a row without an
     id. Rows with the same id never remove each other's words. Other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = shift_repeated_ids(docs.select(F.col("doc_id").cast("long"), "text"))
     runs = repeated_runs(docs, length)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,19 +185,20 @@ def drop_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
         for batch in batches:
             texts = batch.column("text").cast(pa.binary()).fill_null(b"")
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([squeeze(t.as_buffer()) for t in texts], pa.binary())],
-                ["doc_id", "text"])
+                [batch.column("doc_id"), batch.column("shift"),
+                 pa.array([squeeze(t.as_buffer()) for t in texts], pa.binary())], ["doc_id", "shift", "text"])
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         expand = zstandard.ZstdDecompressor().decompress
         for rows in frames:
             out = []
-            for text, found in zip(rows["text"], rows["at"]):
+            for text, shift, found in zip(rows["text"], rows["shift"], rows["at"]):
                 words = expand(text).split()
                 total = len(words)
                 if found is not None:
                     cover = np.zeros(total + 1, np.int32)
-                    at = np.frombuffer(found, np.int32)
+                    at = np.frombuffer(found, np.int32) - shift
+                    at = at[(at >= 0) & (at < total)]
                     np.add.at(cover, at, 1)
                     np.add.at(cover, at + length, -1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(cover)[:total] == 0)]
@@ -187,5 +207,5 @@ def drop_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
             kept.insert(0, "doc_id", rows["doc_id"].array)
             yield kept
 
-    return docs.mapInArrow(pack, "doc_id bigint, text binary").join(runs, "doc_id", "left").mapInPandas(
+    return docs.mapInArrow(pack, "doc_id bigint, shift int, text binary").join(runs, "doc_id", "left").mapInPandas(
         cut, "doc_id bigint, text string, n_words bigint, n_removed bigint")
