@@ -73,6 +73,15 @@ def test_repeated_passages_go(docs, texts, none):
     assert drop_repeated_passages(none).count() == 0
 
 
+def test_rows_with_one_id_lose_their_own_repeats_only(spark):
+    rng = random.Random(12)
+    shared, own = sentence(rng, 30), [sentence(rng, n) for n in (40, 70, 20)]
+    rows = [(1, shared), (5, f"{own[0]} {shared}"), (5, own[1]), (5, f"{shared} {own[2]}"), (5, own[1]), (7, own[1])]
+    got = drop_repeated_passages(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r.doc_id, r.text, r.n_removed) for r in got) == sorted(
+        [(1, shared, 0), (5, own[0], 30), (5, own[1], 0), (5, own[2], 30), (5, own[1], 0), (7, "", 70)])
+
+
 def test_similar_documents_link(docs, texts, none):
     words = {i: (t or "").split() for i, t in texts.items()}
     sets = {i: {tuple(w[j:j + 5]) for j in range(max(1, len(w) - 4))} if w else set()
@@ -117,17 +126,33 @@ def test_benchmark_windows_are_found(spark, docs, texts, none):
 
 
 def test_lines_of_a_site_go(spark, none):
+    schema = "doc_id long, text string, source string, codes string, Host string, _row int"
     rows = [(i, f"Menu\nstory {i} {'x' * 30}\n\n Menu ", "a") for i in range(20)] + [
-        (90, "Menu\nlong own text of another site", "b"), (91, None, "a"), (92, "Menu", "a"), (93, "", None)]
-    got = by_id(drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+        (90, "Menu\nlong own text of another site", "b"), (91, None, "a"), (92, "Menu\nMenu", "a"), (93, "", None)]
+    got = by_id(drop_boilerplate(spark.createDataFrame([(*r, "c", "h", 1) for r in rows], schema)))
     assert got[3].text == f"story 3 {'x' * 30}\n" and got[3].n_dropped == 2
-    assert got[90].n_dropped == 0 and got[91].text is None and got[92].text == "Menu" and got[93].text == ""
+    assert got[90].n_dropped == 0 and got[91].text is None and got[93].text == "" and got[3].Host == "h"
+    assert (got[92].text, got[92].n_lines, got[92].n_dropped) == ("", 2, 2)
     assert drop_boilerplate(none).count() == 0
-    frame = "\n".join(f"Entry {i} of a long menu" for i in range(9))
-    rows = [(i, f"{frame}\nshort story {i}", "a") for i in range(20)]
+
+
+def test_each_page_loses_a_menu_that_omits_its_own_link(spark):
+    menu = [f"Go to page {i} of this site" for i in range(30)]
+    rows = [(i, "\n".join([*menu[:i], *menu[i + 1:], f"Story number {i}"]), "a") for i in range(30)]
     got = by_id(drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")))
-    assert sorted(r.n_dropped for r in got.values()) == [0] + [9] * 19
-    assert all(r.text == (f"short story {i}" if r.n_dropped else rows[i][1]) for i, r in got.items())
+    assert {i: (r.text, r.n_dropped) for i, r in got.items()} == {i: (f"Story number {i}", 29) for i in range(30)}
+
+
+def test_versions_of_a_page_keep_what_they_share(spark):
+    rng = random.Random(13)
+    article = [sentence(rng, 12) for _ in range(15)]
+    rows = [(i, "\n".join(["Menu", *(sentence(rng, 12) for _ in range(9))]), "a") for i in range(60)]
+    for i in range(60, 90):
+        lines = [line.split() for line in article]
+        lines[i % 15][i % 12] = "changed"
+        rows.append((i, "\n".join(["Menu", *map(" ".join, lines)]), "a"))
+    got = by_id(drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert all(got[i].text == text.removeprefix("Menu\n") for i, text, _ in rows)
 
 
 def test_texts_stay_where_no_language_is_known(spark, docs, texts):
@@ -148,17 +173,29 @@ def test_mix_meets_its_targets(docs, texts, none):
         taken[r.source] += r.taken
         target[r.source] = r.target
     assert all(abs(taken[s] - t) <= 64 for s, t in target.items())
-    copies = Counter()
-    for r in take_mix(docs).collect():
+    copies, words = Counter(), Counter()
+    for r in take_mix(docs.withColumn("Copy", F.lit(9))).collect():
         assert r.text == texts[r.doc_id]
         copies[r.doc_id] += 1
-    assert copies == Counter({r.doc_id: n for r in rows if r.size and (n := int(r.taken / r.size + 0.5))})
+        words[r.source] += len((r.text or "").encode().split())
+    assert all(r.taken // r.size <= copies[r.doc_id] <= -(-r.taken // r.size) for r in rows if r.size)
+    longest = {s: max(r.size for r in rows if r.source == s) for s in target}
+    assert all(abs(words[s] - t) <= longest[s] / 2 + 64 for s, t in target.items())
     assert any(r.taken % r.size for r in rows if r.size)
     odd = docs.withColumn("doc_id", F.when(F.col("doc_id") < 20, F.lit(1)))
     assert take_mix(odd, weights=[1], share=2.0).count() == 2 * sum(r.size > 0 for r in rows)
     assert mix_sources(none).count() == 0
 
 
+def test_few_long_documents_meet_their_target(spark):
+    rows = [(i, "word " * 300_000, "a") for i in range(5)] + [(i, "word " * 1000, "b") for i in range(5, 100)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    target = {r.source: r.target for r in mix_sources(df, weights=[1.5, 0.05]).collect()}
+    taken = {r.source: r.words for r in take_mix(df, weights=[1.5, 0.05]).groupBy("source").agg(
+        (F.sum(F.length("text")) / 5).alias("words")).collect()}
+    assert abs(taken["a"] - target["a"]) <= 150_064 and abs(taken["b"] - target["b"]) <= 564
+
+
 def test_close_vectors_link(spark):
     rng = np.random.default_rng(1)
     base = rng.standard_normal((30, 16))

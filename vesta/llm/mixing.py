@@ -5,14 +5,16 @@ seeded random order and form one line of words, cut into blocks of equal size. B
 seats: the highest quotients ``target / (2 * seats + 1)`` win them, first among sources,
 then among a source's shards. Each shard takes the first blocks of its line, as many as
 its quota, going round again where the quota exceeds the line. The mixed corpus has whole
-documents only: the one at which a quota ends is rounded to a whole copy or none.
+documents only: the one at which a quota ends is rounded to a whole copy or none, and the
+error is handed on to the next shard.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -122,17 +124,43 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
                     (F.col("whole") * F.col("size") + F.col("part")).alias("taken")))
 
 
+def whole_copies(parts: Iterable[tuple[int, int, int]]) -> list[int]:
+    """Ids of the documents to take whole, of ``(id, size, part)`` with a part wanted of each.
+
+    What rounding adds or leaves out is handed on to the next, so the sum of sizes taken stays
+    within half a document of the sum of parts.
+    """
+    taken, missing = [], 0
+    for row, size, part in parts:
+        missing += part
+        if 2 * missing >= size:
+            taken.append(row)
+            missing -= size
+    return taken
+
+
 def take_mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: each document repeated as often as the mix takes it.
 
-    Adds ``copy`` (1, 2, ...). Texts are never cut: a copy of which the mix takes less than
-    half is left out, any other is whole. Rows count on their own, also those without an id
-    or with the id of another. Documents of which nothing is taken are left out.
+    Adds ``copy`` (1, 2, ...), or replaces it. Texts are never cut: where the mix takes a part of
+    a document, it is left out or whole, so that its source stays within half a document of
+    its target. Rows count on their own, also those without an id or with the id of another.
+    Documents of which nothing is taken are left out.
+
+    A quota ends in one document per source and shard, so those are few; they pass through
+    the driver.
     """
-    plain = [c for c in docs.columns if c != "copy"]
-    rows = stored(docs.select(*plain).withColumn("_row", F.monotonically_increasing_id()))
-    copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).cast("int")
-    taken = mix_sources(rows, **options, carried=["_row"]).select("_row", copies.alias("_copies"))
-    return (rows.join(taken.where("_copies > 0"), "_row")
-            .withColumn("copy", F.explode(F.expr("sequence(1, _copies)")))
-            .select(*plain, "copy"))
+    plain = [c for c in docs.columns if c.lower() != "copy"]
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*plain).alias("doc")))
+    taken = stored(mix_sources(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), carried=["row"],
+                               **options).where("taken > 0"))
+    split = taken.where("taken % size > 0").selectExpr("source", "row", "size", "taken % size AS part").collect()
+    split.sort(key=lambda r: (r["source"] or "", r["source"] is None, r["row"]))
+    added = [row for _, own in groupby(split, key=lambda r: r["source"])
+             for row in whole_copies((r["row"], r["size"], r["part"]) for r in own)]
+    one = docs.sparkSession.createDataFrame([(row, 1) for row in added], "row long, one int")
+    copies = (taken.join(one, "row", "left")
+              .select("row", (F.expr("taken DIV size") + F.coalesce("one", F.lit(0))).cast("int").alias("copies"))
+              .where("copies > 0"))
+    return (rows.join(copies, "row").withColumn("copy", F.explode(F.expr("sequence(1, copies)")))
+            .select("doc.*", "copy"))
