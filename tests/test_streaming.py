@@ -176,3 +176,114 @@ def test_stream_job_over_late_batches_equals_batch(spark, scratch):
     assert rows_of(runner.read("window_metrics"), *metrics.columns) == rows_of(metrics, *metrics.columns)
     assert counts == {"dead_letters": 1, "enriched": 10, "fraud_alerts": 0,
                       "window_metrics": metrics.count(), "velocity_alerts": len(want)}
+
+
+def test_published_topics_keep_order_and_offsets(spark, scratch):
+    import json
+    import os
+
+    from vesta.streaming import topics
+
+    # Made-up payloads: (id, user, amount) in four deliveries, with replays of earlier ones.
+    batches = [[(f"t{i}", i % 5, 9000 * (i % 3)) for i in range(40)], [("t3", 3, 0), ("t40", 1, 9000)],
+               [("t40", 1, 9000), ("t41", 2, 1), ("t42", 1, 2)]]
+    tables = os.path.join(scratch, "published_source")
+    runner = topics.TopicPublisher(spark, os.path.join(scratch, "published"))
+    start, offset, before = int(T0.replace(tzinfo=dt.timezone.utc).timestamp()), 0, {}
+    for batch in batches:
+        rows = []
+        for txn, user, amount in batch:
+            number = int(txn[1:])
+            value = json.dumps({"txn_id": txn, "usr": str(user), "val": amount, "ts": 1000 * (start + number)})
+            rows.append(("t", user % 2, offset, str(user), value, T0 + dt.timedelta(seconds=200 + offset)))
+            offset += 1
+        spark.createDataFrame(rows, M.TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(
+            os.path.join(tables, "txn_messages.parquet"))
+        found = runner.run(tables).collect()
+        places = {(r.topic, r.transaction_id): (r.kpartition, r.koffset) for r in found}
+        assert len(places) == len(found) and before.items() <= places.items()
+        before = places
+    assert {t for topic, t in before if topic == topics.ENRICHED} == {f"t{i}" for i in range(43)}
+    assert {t for topic, t in before if topic == topics.ALERTS} == {f"t{i}" for i in [*range(40)] if i % 3} | {"t40"}
+    by_partition, by_key = {}, {}
+    for r in found:
+        by_partition.setdefault((r.topic, r.kpartition), []).append(r.koffset)
+        by_key.setdefault((r.topic, r.msg_key), []).append((r.koffset, int(r.transaction_id[1:]), r.kpartition))
+        assert json.loads(r.msg_value)["transaction_id"] == r.transaction_id
+    assert all(sorted(x) == list(range(len(x))) for x in by_partition.values())
+    for sent in by_key.values():
+        assert len({p for *_, p in sent}) == 1 and [t for _, t, _ in sorted(sent)] == sorted(t for _, t, _ in sent)
+    assert runner.alerts.read({0: 3}).count() == runner.alerts.read().count() - 3
+
+
+def test_state_forgets_old_transactions(spark, scratch):
+    import os
+
+    from vesta.streaming import stateful
+
+    schema = "topic string, kpartition int, koffset long, broker_time timestamp, msg_key string, txn_id string, " \
+             "usr string, cat string, val double, event_time timestamp, src string, pid string, seq long"
+    source, out = os.path.join(scratch, "forget_source"), []
+    columns = [c.split()[0] for c in schema.split(", ")]
+    for day in range(12):
+        made_up = {"topic": "t", "kpartition": 0, "koffset": day, "broker_time": T0 + dt.timedelta(days=day),
+                   "txn_id": f"x{day // 2}", "event_time": T0 + dt.timedelta(days=day // 2 * 2)}
+        row = tuple(made_up.get(c) for c in columns)
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(schema).parquet(source)
+        query = (stateful.first_arrivals_stream(stream, "3 days").writeStream.outputMode("update")
+                 .foreachBatch(lambda df, _: out.extend(r.txn_id for r in df.collect()))
+                 .option("checkpointLocation", source + "_state").trigger(availableNow=True).start())
+        query.awaitTermination()
+    assert out == [f"x{i}" for i in range(6)]
+    assert query.recentProgress[-1]["stateOperators"][0]["numRowsTotal"] <= 3
+
+
+def test_trailing_windows_equal_a_plain_window(spark):
+    import random
+
+    rng = random.Random(9)
+    rows = [(f"x{i}", f"u{min(i % 7, 3)}", i % 5 != 0, float(i % 9) if i % 11 else None,
+             T0 + dt.timedelta(seconds=rng.choice([rng.randrange(40), 3000 + rng.randrange(3)])),
+             T0 + dt.timedelta(seconds=4000 + rng.randrange(50)), i % 3, i) for i in range(600)]
+    df = spark.createDataFrame(rows, "transaction_id string, user_id string, suspeita_fraude boolean, valor double, "
+                                     "event_time timestamp, process_time timestamp, kpartition int, koffset long").repartition(6)
+
+    def window(row, others, seconds):
+        order = row[4:8]
+        return [o for o in others if o[4] >= row[4] - dt.timedelta(seconds=seconds) and o[4:8] <= order]
+
+    got = {r.transaction_id: r for r in W.trailing_metrics(df).collect()}
+    assert len(got) == len(rows)
+    for row in rows:
+        own, r = window(row, rows, 30), got[row[0]]
+        values = [o[3] for o in own if o[3] is not None]
+        assert (r.n_eventos, r.valor_total) == (len(own), sum(values)) and r.window_end == row[4]
+        assert r.valor_medio == (sum(values) / len(values) if values else None)
+        assert abs(r.taxa_suspeitas - 100 * sum(o[2] for o in own) / len(own)) <= 0.05001
+    alerts = {r.transaction_id: r.n_eventos for r in W.velocity_alerts(df, 10, 5).collect()}
+    counts = {row[0]: len(window(row, [o for o in rows if o[1] == row[1]], 10)) for row in rows}
+    assert alerts == {i: n for i, n in counts.items() if n > 5}
+
+
+def test_windows_are_written_once_when_they_close(spark, scratch):
+    import os
+
+    from vesta.streaming.queries import write_closed_windows
+
+    # Made-up payloads: (id, second). "late" belongs to a window that closed in the second run.
+    runs = [[("a", 0), ("b", 59), ("b", 59), ("c", 61)], [("a", 0), ("d", 40), ("e", 200)], [("late", 10), ("f", 170), ("g", 400)], []]
+    tables, out = os.path.join(scratch, "closing_topic"), os.path.join(scratch, "closing")
+    start, offset, found = int(T0.replace(tzinfo=dt.timezone.utc).timestamp()) // 60 * 60, 0, []
+    for run in runs:
+        rows = [("t", 0, offset + i, "k", '{"txn_id": "%s", "usr": "1", "val": 1, "ts": %d}' % (t, 1000 * (start + s)), T0)
+                for i, (t, s) in enumerate(run)]
+        offset += len(rows)
+        if rows:
+            spark.createDataFrame(rows, M.TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(
+                os.path.join(tables, "txn_messages.parquet"))
+        windows = write_closed_windows(spark, tables, out).selectExpr(
+            f"unix_seconds(window_start) - {start} AS at", "eventos", "soma").collect()
+        found.append(sorted(map(tuple, windows)))
+    assert found == [[], [(0, 3, 3.0), (60, 1, 1.0)], [(0, 3, 3.0), (60, 1, 1.0), (120, 1, 1.0), (180, 1, 1.0)],
+                     [(0, 3, 3.0), (60, 1, 1.0), (120, 1, 1.0), (180, 1, 1.0)]]

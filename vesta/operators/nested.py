@@ -51,12 +51,6 @@ def strip_audit(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in AUDIT_COLUMNS if c in df.columns])
 
 
-def surrogate_id(df: DataFrame, name: str = "sk") -> DataFrame:
-    """A unique, non-consecutive row id; persist the result before reusing the ids,
-    since recomputation may number rows differently."""
-    return df.withColumn(name, F.monotonically_increasing_id())
-
-
 def union_by_name(*dfs: DataFrame) -> DataFrame:
     """Bag union aligned by column name; a column missing on one side becomes NULL."""
     out = dfs[0]

@@ -514,28 +514,6 @@ def constraint_audit(lake: Lake) -> DataFrame:
     return out.withColumn("status", F.when(F.col("violations") == 0, "PASS").otherwise("FAIL"))
 
 
-def customer_erasure_cascade(lake: Lake) -> DataFrame:
-    """Customers removed by change capture and the refined sale rows each takes."""
-    cdc = lake.raw("customer_cdc")
-    known = cdc.select(F.col("data.id_cliente").cast("bigint").alias("id_cliente")) \
-               .filter(F.col("id_cliente").isNotNull()).distinct()
-    current = customer_cdc_merge(cdc).select("id_cliente")
-    deleted = known.join(current, "id_cliente", "left_anti")
-    per_customer = lake.sales().filter(F.col("id_cliente").isNotNull()) \
-                       .groupBy("id_cliente").agg(F.count("*").alias("vendas_removidas"))
-    return (deleted.join(per_customer, "id_cliente", "left")
-                   .select("id_cliente",
-                           F.coalesce("vendas_removidas", F.lit(0)).cast("bigint")
-                           .alias("vendas_removidas")))
-
-
-def erase_customers(customers: DataFrame, sales: DataFrame, deleted: DataFrame):
-    """Remove deleted customers and cascade to their sales (products are kept)."""
-    ids = deleted.select("id_cliente")
-    return (customers.join(ids, "id_cliente", "left_anti"),
-            sales.join(ids, "id_cliente", "left_anti"))
-
-
 # ---------------------------------------------------------------- the lake job
 
 def lake_sql_job(lake: Lake, out_dir: str) -> DataFrame:
@@ -654,10 +632,6 @@ def run_constraint_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return constraint_audit(Lake(spark, base_dir))
 
 
-def run_customer_erasure_cascade(spark: SparkSession, base_dir: str) -> DataFrame:
-    return customer_erasure_cascade(Lake(spark, base_dir))
-
-
 def run_sample_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return sample_sales(Lake(spark, base_dir).sales())
 

@@ -13,16 +13,6 @@ def csv_scan(spark: SparkSession, path: str, schema) -> DataFrame:
                  .option("mode", "PERMISSIVE").csv(path))
 
 
-def csv_scan_raw(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-    """Headed CSV without a declared schema: all text, or inferred types when asked."""
-    return spark.read.option("header", True).option("inferSchema", infer).csv(path)
-
-
-def json_lines_parse(df: DataFrame, col: str, schema) -> DataFrame:
-    """One flat JSON text per row becomes typed columns (unparseable text gives NULLs)."""
-    return df.select(F.from_json(F.col(col), schema).alias("_j")).select("_j.*")
-
-
 class MissingTable(LookupError):
     pass
 
@@ -65,14 +55,10 @@ def sql_over_view(spark: SparkSession, sql: str, **dfs: DataFrame) -> DataFrame:
     return spark.sql(sql)
 
 
-def write_layout(df: DataFrame, n: int | None = None, by: list[str] | None = None,
-                 merge: bool = False) -> DataFrame:
-    """Redistribute ahead of a write: by key, by count, or merge partitions (no shuffle)."""
-    if merge and n:
-        return df.coalesce(n)
-    if by:
-        return df.repartition(n, *by) if n else df.repartition(*by)
-    return df.repartition(n) if n else df
+def bucketed_table(df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
+    """Store a table in ``buckets`` by ``key``: joins and groupings by it need no shuffle."""
+    df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key).saveAsTable(name)
+    return df.sparkSession.table(name)
 
 
 def layer_counts(named: dict[str, DataFrame]) -> DataFrame:

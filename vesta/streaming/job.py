@@ -1,34 +1,34 @@
 """The restartable transaction stream job.
 
-The topic is read with Structured Streaming from the earliest offset. Each
-micro-batch is handled in ``foreachBatch``:
-
-* dead letters, enriched events, fraud alerts and velocity alerts are written
-  under a ``_batch=<id>`` partition with overwrite, so re-running a batch after a
-  failure replaces its own output and never duplicates it (exactly-once sinks on
-  top of the checkpoint's at-least-once batch replay);
-* first-arrival dedup is exact across batches: a batch keeps the first copy of
-  each id within itself and drops ids already present in earlier batches;
+The topic is read with Structured Streaming from the earliest offset by two queries, each with
+a checkpoint of its own. One writes the dead letters. The other drops replays with a state
+store (see ``stateful.first_arrivals_stream``) and hands each micro-batch of new transactions
+to ``foreachBatch``:
+
+* enriched events, fraud alerts and velocity alerts are written under a ``_batch=<id>``
+  partition with overwrite, so re-running a batch after a failure replaces its own output and
+  never duplicates it (exactly-once sinks on top of the checkpoint's at-least-once replay);
 * tumbling window metrics are recomputed for the event days the batch touched
   and those day partitions are replaced;
 * velocity alerts are computed for the batch's events and, as a late event also
   counts for those that follow it, for the same users' later events; an alert whose
   count has grown is written again, and ``read`` returns the newest one.
 
-The checkpoint (one per job run folder) records committed batches, so a stop
-and restart resumes after the last committed batch.
+A stop and restart resumes after the last committed batch. The width of the state store is
+fixed by the first run's ``spark.sql.shuffle.partitions``, which the checkpoint records.
 """
 
 from __future__ import annotations
 
 import os
-from datetime import timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vesta.operators.dedup import latest_per_key
 from vesta.streaming import messages as M
+from vesta.streaming import stateful
 from vesta.streaming import windows as W
 
 SINKS = ["dead_letters", "enriched", "fraud_alerts", "window_metrics", "velocity_alerts"]
@@ -54,41 +54,25 @@ def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
 
 class StreamJob:
     def __init__(self, spark: SparkSession, out_dir: str, velocity_window_s: int = 60,
-                 velocity_limit: int = 5):
+                 velocity_limit: int = 5, remember: str = stateful.REMEMBER):
         self.spark = spark
         self.out = out_dir
         self.vw = velocity_window_s
         self.limit = velocity_limit
+        self.remember = remember
 
     def path(self, sink: str) -> str:
         return os.path.join(self.out, sink)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        classified = M.classify(batch).persist()
-        try:
-            dl = classified.filter(F.col("erro").isNotNull()).select(
-                *M.COORDS, "broker_time", "erro", "msg_value")
-            _write_batch(dl, self.path("dead_letters"), batch_id)
-
-            decoded = M.accepted(classified)
-            first = M.first_arrivals(decoded)
-            seen = _earlier(spark, self.path("enriched"), batch_id)
-            if seen is not None:
-                first = first.join(seen.select(F.col("transaction_id").alias("txn_id")),
-                                   "txn_id", "left_anti")
-            enriched = M.enrich(first, keep_coordinates=True)
-            _write_batch(enriched, self.path("enriched"), batch_id)
-        finally:
-            classified.unpersist()
+    def write_dead_letters(self, batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch.select(*M.COORDS, "broker_time", "erro", "msg_value"), self.path("dead_letters"), batch_id)
 
+    def process(self, unique: DataFrame, batch_id: int) -> None:
+        """Write all that follows from a batch of transactions not seen before."""
+        spark = self.spark
+        _write_batch(M.enrich(unique, keep_coordinates=True), self.path("enriched"), batch_id)
         new = spark.read.parquet(self.path("enriched")).filter(F.col("_batch") == batch_id)
-        alerts_df = M.fraud_alerts(new)
-        _write_batch(alerts_df, self.path("fraud_alerts"), batch_id)
-        # Keyed JSON copies for downstream consumers, keyed by user.
-        public = new.drop("_batch", "kpartition", "koffset")
-        _write_batch(M.topic_records(public, "user_id"), self.path("enriched_topic"), batch_id)
-        _write_batch(M.topic_records(alerts_df, "user_id"), self.path("alerts_topic"), batch_id)
+        _write_batch(M.fraud_alerts(new), self.path("fraud_alerts"), batch_id)
 
         # Velocity: the same users' events, from one window before the batch to one after.
         everything = spark.read.parquet(self.path("enriched")).filter(F.col("_batch") <= batch_id)
@@ -107,9 +91,12 @@ class StreamJob:
             _write_batch(alerts, self.path("velocity_alerts"), batch_id)
 
             # Tumbling windows: recompute the event days this batch touched.
+            # The time bounds reach the scan, which skips the files of other days.
+            first, last = (datetime.combine(t.date(), time()) for t in (bounds.lo, bounds.hi))
             days = new.select(F.to_date("event_time").alias("_day")).distinct()
-            touched = everything.withColumn("_day", F.to_date("event_time")) \
-                                .join(days, "_day", "left_semi")
+            touched = everything.filter((F.col("event_time") >= F.lit(first))
+                                        & (F.col("event_time") < F.lit(last + timedelta(days=1)))) \
+                                .withColumn("_day", F.to_date("event_time")).join(days, "_day", "left_semi")
             metrics = W.tumbling_metrics(touched).withColumn("_day", F.to_date("window_start"))
             (metrics.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                     .partitionBy("_day").parquet(self.path("window_metrics")))
@@ -118,10 +105,12 @@ class StreamJob:
         """Process all available input, then stop; returns rows per sink."""
         stream = M.read_topic(self.spark, tables_dir, stream=True,
                               max_files_per_trigger=max_files_per_trigger)
-        q = (stream.writeStream.foreachBatch(self.process)
-                   .option("checkpointLocation", self.path("_checkpoint"))
-                   .trigger(availableNow=True).start())
-        q.awaitTermination()
+        rejected = M.classify(stream).filter(F.col("erro").isNotNull())
+        unique = stateful.first_arrivals_stream(M.decode(stream), self.remember)
+        for rows, write, name in ((rejected, self.write_dead_letters, "dead_letters"),
+                                  (unique, self.process, "enriched")):
+            (rows.writeStream.outputMode("update").foreachBatch(write).trigger(availableNow=True)
+                 .option("checkpointLocation", self.path(f"_checkpoint_{name}")).start().awaitTermination())
         return self.counts()
 
     def read(self, sink: str) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Topic queries read from a folder of landed tables (batch form)."""
+"""Topic queries read from a folder of landed tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vesta.sources.tables import job_dir
 from vesta.streaming import messages as M
 from vesta.streaming import windows as W
 
@@ -83,3 +84,15 @@ def run_watermarked_window_totals(spark, base_dir):
 
 def run_lateness_status_totals(spark, base_dir):
     return W.lateness_totals(W.classify_lateness(_unique(spark, base_dir)))
+
+
+def write_closed_windows(spark: SparkSession, base_dir: str, out_dir: str, **options) -> DataFrame:
+    """Write the windows that have closed since the last run; returns all written so far."""
+    stream = M.decode(M.read_topic(spark, base_dir, stream=True, **options))
+    (W.closed_windows(stream).writeStream.outputMode("append").format("parquet").trigger(availableNow=True)
+     .option("checkpointLocation", f"{out_dir}/_checkpoint").start(f"{out_dir}/windows").awaitTermination())
+    return spark.read.parquet(f"{out_dir}/windows")
+
+
+def run_closed_window_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return write_closed_windows(spark, base_dir, job_dir(spark, "closed_windows", fresh=True))

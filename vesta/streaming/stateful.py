@@ -1,7 +1,7 @@
 """Streaming forms that keep checkpointed state.
 
-* ``dedup_stream``: first copy of each transaction id, with state for the whole
-  stream, or bounded by an event-time watermark.
+* ``first_arrivals_stream``: first arrival of each transaction id, with state that an
+  event-time watermark bounds.
 * ``lateness_stream``: per topic partition, the running maximum event time is kept
   in ``applyInPandasWithState`` state, so a restart resumes with the same
   watermark. Rows of a partition reach the function in chunks and unsorted; they
@@ -15,19 +15,36 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from vesta.streaming.messages import DECODED
+
 LATENESS_SCHEMA = ("txn_id string, kpartition int, koffset bigint, event_time timestamp, "
                    "window_start timestamp, watermark_max timestamp, atraso_ms bigint, "
                    "estado string")
 
 
-def dedup_stream(decoded: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Drop replays by transaction id; with ``watermark`` the state is bounded."""
-    if watermark:
-        return decoded.withWatermark("event_time", watermark) \
-                      .dropDuplicatesWithinWatermark(["txn_id"])
-    return decoded.dropDuplicates(["txn_id"])
+#: How long after the newest event a transaction can still arrive or be replayed.
+REMEMBER = "7 days"
+
+
+def first_arrivals_stream(decoded: DataFrame, remember: str = REMEMBER) -> DataFrame:
+    """The first arrival of each transaction, once; for update mode.
+
+    A replay repeats its payload, event time included, so both make the key. The state holds a
+    key until the newest event is ``remember`` later, and then forgets it; rows that are later
+    still are dropped by the engine. Each touched key leaves the aggregate with the times of the
+    first and the last micro-batch that held it. They are equal for a new transaction only.
+    A batch that is run again after a stop has its old time, and so the same result.
+    """
+    arrival = F.struct("broker_time", "kpartition", "koffset")
+    rest = F.struct(*[c for c in DECODED if c not in ("txn_id", "event_time")])
+    seen = (decoded.withWatermark("event_time", remember).withColumn("batch_time", F.current_timestamp())
+            .groupBy("txn_id", "event_time").agg(
+                F.min_by(rest, arrival).alias("first"), F.min("batch_time").alias("since"),
+                F.max("batch_time").alias("now")))
+    return seen.where("since = now").select("txn_id", "event_time", "first.*").select(*DECODED)
 
 
 def _classify_partition(window_s: int, tolerance_s: int, grace_s: int):

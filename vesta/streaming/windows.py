@@ -1,24 +1,20 @@
 """Event-time windows over enriched transactions.
 
-Trailing windows ("every event, the 30 s up to it") have no partition key, and
-the per-user velocity rule has a user that sends a tenth of all messages. Both
-are computed on time buckets: each event is placed in the bucket of its event
-time and copied into the next bucket when it lies within one window length of
-that bucket's end. A bucket then holds every row any of its own events can see,
-so a RANGE window partitioned by bucket (and user) is exact, and no task holds
-more than two buckets of rows. Ties on event time are resolved by arrival order
-(broker time, partition, offset): a later arrival with the same event time does
-not count, so those are subtracted with a second, tie-partitioned window.
+Trailing windows ("every event, the 30 s up to it") have no partition key, and the per-user
+velocity rule has a user that sends a tenth of all messages. Both are differences of running
+totals, which are computed over ranges of equal size in time order. Ties on event time are
+resolved by arrival order (broker time, partition, offset): a later arrival with the same
+event time does not count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vesta.functions.money import half_up_exact, money_avg, money_sum
+from vesta.functions.money import as_money, half_up_exact, money_avg, money_sum
 from vesta.operators.ordered import running_aggregates
 
 ARRIVAL = ["process_time", "kpartition", "koffset"]
@@ -42,54 +38,53 @@ def tumbling_metrics(enriched: DataFrame, size: str = "10 seconds") -> DataFrame
                     "suspeitas")
 
 
-def _bucketed(df: DataFrame, window_us: int, bucket_us: int) -> DataFrame:
-    """Home rows plus context copies for the next bucket (bucket_us >= window_us)."""
-    assert bucket_us >= window_us
-    ts = F.unix_micros("event_time")
-    b = F.floor(ts / F.lit(bucket_us))
-    home = df.withColumn("_ts", ts).withColumn("_b", b).withColumn("_home", F.lit(True))
-    ctx = (home.filter(F.col("_ts") >= (F.col("_b") + 1) * bucket_us - window_us)
-               .withColumn("_b", F.col("_b") + 1).withColumn("_home", F.lit(False)))
-    return home.unionByName(ctx)
-
-
 def trailing_counts(df: DataFrame, keys: Sequence[str], window_s: int,
-                    measures: dict, bucket_s: int | None = None) -> DataFrame:
-    """For each event e, aggregates over events f of the same ``keys`` with
-    event_time in [t - window, t] where f's event time < t, or equal to t and f
-    arrived no later than e. ``measures`` maps name -> column to sum (1 counts)."""
-    w_us = window_s * 1_000_000
-    b_us = (bucket_s or max(window_s, 60)) * 1_000_000
-    rows = _bucketed(df, w_us, b_us)
-    part = [*keys, "_b"]
-    rng = Window.partitionBy(*part).orderBy("_ts").rangeBetween(-w_us, 0)
-    later_ties = (Window.partitionBy(*part, "_ts").orderBy(*ARRIVAL)
-                  .rowsBetween(1, Window.unboundedFollowing))
-    out = rows
-    for name, col in measures.items():
-        out = out.withColumn(name, F.sum(col).over(rng)
-                             - F.coalesce(F.sum(col).over(later_ties), F.lit(0)))
-    return out.filter("_home").drop("_ts", "_b", "_home")
+                    measures: dict[str, Column]) -> DataFrame:
+    """For each event e, sums over events f of the same ``keys`` with event_time in
+    [t - window, t] where f's event time < t, or equal to t and f arrived no later than e.
+    ``measures`` maps a name to the column to sum, of an exact type.
+
+    The sum of a window is the running total at its event less that just before its start.
+    So each event enters one common order twice, at both ends of its window. That order is cut
+    into ranges of equal size, and however many events a window holds, none is copied to
+    another's.
+    """
+    at = F.unix_micros("event_time")
+    values = [c.alias(n) for n, c in measures.items()]
+    nothing = [F.lit(0).cast(f.dataType).alias(f.name) for f in df.select(*values).schema]
+    ends = F.array(F.struct(at.alias("_at"), F.lit(1).alias("_end"), *values),
+                   F.struct((at - window_s * 1_000_000).alias("_at"), F.lit(0).alias("_end"), *nothing))
+    others = F.struct(*[c for c in df.columns if c not in (*keys, *ARRIVAL)])
+    rows = df.select(*keys, *ARRIVAL, others.alias("_event"), F.inline(ends))
+    rows = rows.withColumn("_event", F.when(F.col("_end") == 1, F.col("_event")))
+    run = running_aggregates(rows, ["_at", "_end", *ARRIVAL], {f"_{n}": ("sum", F.col(n)) for n in measures},
+                             keys, include_ties=False)
+    sign = F.when(F.col("_end") == 1, 1).otherwise(-1)
+    return (run.groupBy(*keys, *ARRIVAL)
+            .agg(F.any_value("_event", True).alias("_event"),
+                 *[F.sum(F.col(f"_{n}") * sign).alias(n) for n in measures])
+            .select(*keys, *ARRIVAL, "_event.*", *measures))
 
 
 def trailing_metrics(enriched: DataFrame, window_s: int = 30) -> DataFrame:
     """One row per event: statistics of all events in the window up to it."""
     t = trailing_counts(enriched, [], window_s, {
         "n_eventos": F.lit(1),
-        "valor_total": F.coalesce(F.col("valor"), F.lit(0.0)),
+        "valor_total": F.coalesce(as_money("valor"), F.lit(0)),
         "_n_val": F.col("valor").isNotNull().cast("int"),
         "_susp": F.col("suspeita_fraude").cast("int")})
+    total = F.col("valor_total").cast("double")
     return t.select(
         "transaction_id", F.col("event_time").alias("window_end"),
-        F.col("n_eventos").cast("bigint").alias("n_eventos"), "valor_total",
-        (F.col("valor_total") / F.col("_n_val")).alias("valor_medio"),
+        F.col("n_eventos").cast("bigint").alias("n_eventos"), total.alias("valor_total"),
+        F.try_divide(total, "_n_val").alias("valor_medio"),
         half_up_exact(F.col("_susp") * 100.0 / F.col("n_eventos"), 1).alias("taxa_suspeitas"),
         (F.col("n_eventos") / F.lit(float(window_s))).alias("eventos_por_sec"))
 
 
 def velocity_alerts(enriched: DataFrame, window_s: int = 60, limit: int = 5) -> DataFrame:
     """An alert for every event whose user has more than ``limit`` events in the
-    window up to it (partitioned by user and time bucket, so a hot user is split)."""
+    window up to it. A hot user's events are spread over several tasks."""
     t = trailing_counts(enriched, ["user_id"], window_s, {"n_eventos": F.lit(1)})
     return t.filter(F.col("n_eventos") > limit).select(
         F.lit("ALTA_FREQUENCIA").alias("alert_type"), "user_id", "transaction_id",
@@ -150,11 +145,15 @@ def lateness_totals(lateness: DataFrame) -> DataFrame:
     return lateness.groupBy("estado").agg(F.count("*").alias("linhas"))
 
 
-def native_watermarked_windows(stream: DataFrame, size: str = "60 seconds",
-                               tolerance: str = "30 seconds") -> DataFrame:
-    """The engine's own watermark: late rows beyond the tolerance are dropped per
-    micro-batch (the watermark advances between batches, not per record)."""
-    return (stream.withWatermark("event_time", tolerance)
-                  .groupBy(F.window("event_time", size).alias("w"))
-                  .agg(F.count("*").alias("eventos"), F.sum("val").alias("soma"))
-                  .select(F.col("w.start").alias("window_start"), "eventos", "soma"))
+def closed_windows(stream: DataFrame, size: str = "60 seconds", tolerance: str = "30 seconds") -> DataFrame:
+    """Totals of event-time windows by the engine's own watermark; for append mode.
+
+    A window is written once, when the watermark (the newest event time less ``tolerance``) has
+    passed its end. The watermark moves between micro-batches: rows that are older than it when
+    their batch begins are dropped. ``classify_lateness`` judges each row by the events before
+    it in its partition instead, so it can drop rows that are accepted here.
+    """
+    unique = stream.withWatermark("event_time", tolerance).dropDuplicatesWithinWatermark(["txn_id"])
+    return (unique.groupBy(F.window("event_time", size).alias("w"))
+            .agg(F.count("*").alias("eventos"), money_sum("val").alias("soma"))
+            .select(F.col("w.start").alias("window_start"), "eventos", "soma"))
