@@ -272,7 +272,7 @@ def test_windows_are_written_once_when_they_close(spark, scratch):
     from vesta.streaming.queries import write_closed_windows
 
     # Made-up payloads: (id, second). "late" belongs to a window that closed in the second run.
-    runs = [[("a", 0), ("b", 59), ("b", 59), ("c", 61)], [("a", 0), ("d", 40), ("e", 200)], [("late", 10), ("f", 170), ("g", 400)], []]
+    runs = [[("a", 0), ("b", 59), ("b", 59), ("c", 61)], [("a", 0), ("d", 40), ("e", 200)], [("late", 10), ("f", 175), ("g", 400)], []]
     tables, out = os.path.join(scratch, "closing_topic"), os.path.join(scratch, "closing")
     start, offset, found = int(T0.replace(tzinfo=dt.timezone.utc).timestamp()) // 60 * 60, 0, []
     for run in runs:

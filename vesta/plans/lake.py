@@ -280,8 +280,8 @@ def purchase_sequence(sales: DataFrame) -> DataFrame:
     """Number each customer's purchases in time order, with previous and next amounts.
 
     Positions come from range-partitioned running counts, so one very active
-    customer is split over many tasks; neighbours are found by joining on
-    (customer, position +- 1), which is balanced because positions are unique.
+    customer is split over many tasks. Each purchase then hands its amount to the positions
+    before and after its own, and one grouping by position brings the three together.
     """
     rows = sales.filter(F.col("id_cliente").isNotNull()).select(
         "id_cliente", "id_venda", "data_venda", "valor_total")
@@ -289,15 +289,16 @@ def purchase_sequence(sales: DataFrame) -> DataFrame:
     order = ["_nulldate", "data_venda", "id_venda", "valor_total"]
     ranked = positions(rows.withColumn("_nulldate", F.col("data_venda").isNull()),
                        order, ["id_cliente"], name="_p").drop("_nulldate")
-    seq = ranked.withColumn("compra_n", (F.col("_p") + 1).cast("int"))
-    prev = seq.select("id_cliente", (F.col("compra_n") + 1).alias("compra_n"),
-                      F.col("valor_total").alias("valor_anterior"))
-    nxt = seq.select("id_cliente", (F.col("compra_n") - 1).alias("compra_n"),
-                     F.col("valor_total").alias("valor_seguinte"))
-    return (seq.join(prev, ["id_cliente", "compra_n"], "left")
-               .join(nxt, ["id_cliente", "compra_n"], "left")
-               .select("id_cliente", "id_venda", "data_venda", "valor_total", "compra_n",
-                       "valor_anterior", "valor_seguinte"))
+    own, amount, none = F.struct("id_venda", "data_venda", "valor_total"), F.col("valor_total"), F.lit(None)
+    handed = F.array(*[F.struct((F.col("_p") + at).cast("int").alias("compra_n"), row.alias("own"),
+                                before.alias("valor_anterior"), after.alias("valor_seguinte"))
+                       for at, row, before, after in [(1, own, none, none), (2, none, amount, none),
+                                                      (0, none, none, amount)]])
+    return (ranked.select("id_cliente", F.inline(handed)).groupBy("id_cliente", "compra_n")
+            .agg(F.any_value("own", True).alias("own"), F.max("valor_anterior").alias("valor_anterior"),
+                 F.max("valor_seguinte").alias("valor_seguinte"))
+            .where("own IS NOT NULL")
+            .select("id_cliente", "own.*", "compra_n", "valor_anterior", "valor_seguinte"))
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:

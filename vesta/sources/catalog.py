@@ -48,6 +48,12 @@ def layer_catalog(spark: SparkSession, layers: list[str]) -> DataFrame:
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 
 
+def drop_layers(spark: SparkSession, layers: list[str]) -> None:
+    """Drop layer namespaces; one that still holds a table is refused."""
+    for layer in layers:
+        spark.sql(f"DROP DATABASE IF EXISTS {layer} RESTRICT")
+
+
 def sql_over_view(spark: SparkSession, sql: str, **dfs: DataFrame) -> DataFrame:
     """Run SQL against DataFrames registered as temporary views under the given names."""
     for name, df in dfs.items():
