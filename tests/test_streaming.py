@@ -118,12 +118,8 @@ def test_lateness_stream_keeps_the_maximum_across_batches(spark, scratch):
     spark.createDataFrame(rows[4:], schema).coalesce(1).write.mode("overwrite").parquet(src + "/b")
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
               .option("recursiveFileLookup", "true").parquet(src))
-    out = os.path.join(scratch, "lateness-out")
-    q = (stateful.lateness_stream(stream).writeStream.format("parquet")
-         .option("checkpointLocation", os.path.join(scratch, "lateness-ckpt"))
-         .trigger(availableNow=True).start(out))
-    q.awaitTermination()
-    got = [r.estado for r in spark.read.parquet(out).orderBy("koffset").collect()]
+    rows = stateful.write_lateness(stream, os.path.join(scratch, "lateness-out"))
+    got = [r.estado for r in rows.orderBy("koffset").collect()]
     assert got == ["ON_TIME", "ON_TIME", "LATE", "DROPPED", "ON_TIME", "LATE", "ON_TIME", "DROPPED"]
 
 
@@ -287,3 +283,17 @@ def test_windows_are_written_once_when_they_close(spark, scratch):
         found.append(sorted(map(tuple, windows)))
     assert found == [[], [(0, 3, 3.0), (60, 1, 1.0)], [(0, 3, 3.0), (60, 1, 1.0), (120, 1, 1.0), (180, 1, 1.0)],
                      [(0, 3, 3.0), (60, 1, 1.0), (120, 1, 1.0), (180, 1, 1.0)]]
+
+
+def test_decoded_stream_equals_batch_and_resumes(spark, small, scratch):
+    import os
+
+    from vesta.streaming.queries import run_stream_running_totals, write_decoded
+
+    out = os.path.join(scratch, "decoded_stream")
+    whole = M.decode(M.read_topic(spark, small))
+    for _ in range(2):
+        got = write_decoded(spark, small, out)
+        assert got.columns == whole.columns and got.count() == whole.count() and got.exceptAll(whole).isEmpty()
+    totals, plain = run_stream_running_totals(spark, small).head(), M.running_totals(M.read_topic(spark, small)).head()
+    assert totals.mensagens == plain.mensagens and abs(totals.valor_total - plain.valor_total) < 0.01

@@ -19,7 +19,7 @@ from vesta.functions.text import keep_phone_chars, one_line, title_case, trim_sp
 from vesta.operators.dedup import latest_per_key
 from vesta.operators.quality import WARNING, Check, Rule, evaluate_gate, quality_scores, run_checks
 from vesta.sources.files import overwrite_one_partition
-from vesta.sources.tables import read_table
+from vesta.sources.tables import cut_lineage, read_table
 
 PARENT_FIELD = {"posts": "userId", "todos": "userId", "comments": "postId"}
 
@@ -200,9 +200,11 @@ def quality_suites(users: DataFrame, posts: DataFrame, profile: DataFrame):
 
 
 def api_quality_checks(api: ApiLake) -> DataFrame:
-    users = api.users()
+    """All suites over silver tables that are built once."""
+    users, posts = cut_lineage(api.users()), cut_lineage(api.posts())
+    profile = cut_lineage(user_engagement(users, post_metrics(posts), task_metrics(api.tasks())))
     out = None
-    for entity, layer, df, checks in quality_suites(users, api.posts(), api.profile()):
+    for entity, layer, df, checks in quality_suites(users, posts, profile):
         r = run_checks(df, checks).select(F.lit(entity).alias("entity"),
                                           F.lit(layer).alias("layer"), "*")
         out = r if out is None else out.unionByName(r)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vesta.sources.tables import job_dir
 from vesta.streaming import messages as M
 from vesta.streaming import windows as W
+from vesta.streaming.job import running_totals_stream
 
 
 def _unique(spark, base_dir):
@@ -17,12 +18,20 @@ def _enriched(spark, base_dir, coords=False):
     return M.enrich(_unique(spark, base_dir), keep_coordinates=coords)
 
 
+def write_decoded(spark: SparkSession, base_dir: str, out_dir: str, **options) -> DataFrame:
+    """Decode the messages that arrived since the last run; returns all decoded so far."""
+    stream = M.decode(M.read_topic(spark, base_dir, stream=True, **options))
+    (stream.writeStream.outputMode("append").format("parquet").trigger(availableNow=True)
+     .option("checkpointLocation", f"{out_dir}/_checkpoint").start(f"{out_dir}/decoded").awaitTermination())
+    return spark.read.schema(stream.schema).parquet(f"{out_dir}/decoded")
+
+
 def run_stream_decode(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.decode(M.read_topic(spark, base_dir))
+    return write_decoded(spark, base_dir, job_dir(spark, "stream_decode", fresh=True))
 
 
 def run_stream_running_totals(spark, base_dir):
-    return M.running_totals(M.read_topic(spark, base_dir))
+    return running_totals_stream(spark, base_dir, job_dir(spark, "running_totals", fresh=True))
 
 
 def run_partition_lag(spark, base_dir):

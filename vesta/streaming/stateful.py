@@ -1,29 +1,20 @@
-"""Streaming forms that keep checkpointed state.
+"""Streams that remember what they have seen.
 
 * ``first_arrivals_stream``: first arrival of each transaction id, with state that an
   event-time watermark bounds.
-* ``lateness_stream``: per topic partition, the running maximum event time is kept
-  in ``applyInPandasWithState`` state, so a restart resumes with the same
-  watermark. Rows of a partition reach the function in chunks and unsorted; they
-  are ordered by offset first. A topic partition is consumed in order, so the
-  partition is the unit of parallelism, as it is for the consumer it replaces.
+* ``write_lateness``: lateness of each transaction by its partition's newest event so far. One
+  number per topic partition is kept between micro-batches, and within one the running
+  maximum is computed over ranges of offsets, so a busy partition is spread over tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from vesta.sources.tables import cut_lineage
 from vesta.streaming.messages import DECODED
-
-LATENESS_SCHEMA = ("txn_id string, kpartition int, koffset bigint, event_time timestamp, "
-                   "window_start timestamp, watermark_max timestamp, atraso_ms bigint, "
-                   "estado string")
-
+from vesta.streaming.windows import classify_lateness
 
 #: How long after the newest event a transaction can still arrive or be replayed.
 REMEMBER = "7 days"
@@ -47,35 +38,26 @@ def first_arrivals_stream(decoded: DataFrame, remember: str = REMEMBER) -> DataF
     return seen.where("since = now").select("txn_id", "event_time", "first.*").select(*DECODED)
 
 
-def _classify_partition(window_s: int, tolerance_s: int, grace_s: int):
-    w_us, tol_us, grace_us = window_s * 10**6, tolerance_s * 10**6, grace_s * 10**6
-
-    def fn(key, chunks: Iterator[pd.DataFrame], state):
-        pdf = pd.concat(list(chunks), ignore_index=True).sort_values("koffset", kind="stable")
-        t = pdf["event_time"].astype("datetime64[us]").astype("int64")
-        prev = state.get[0] if state.exists else None
-        m = t.cummax()
-        if prev is not None:
-            m = m.clip(lower=prev)
-        state.update((int(m.iloc[-1]),))
-        start = (t // w_us) * w_us
-        estado = pd.Series("ON_TIME", index=pdf.index)
-        estado[t < m - grace_us] = "LATE"
-        estado[start + w_us < m - tol_us] = "DROPPED"
-        yield pd.DataFrame({
-            "txn_id": pdf["txn_id"], "kpartition": pdf["kpartition"], "koffset": pdf["koffset"],
-            "event_time": pdf["event_time"],
-            "window_start": pd.to_datetime(start, unit="us"),
-            "watermark_max": pd.to_datetime(m, unit="us"),
-            "atraso_ms": (m - t) // 1000, "estado": estado})
+def write_lateness(unique: DataFrame, out_dir: str, **limits: int) -> DataFrame:
+    """Classify the rows of a stream that arrived since the last run; returns all so far.
 
-    return fn
-
-
-def lateness_stream(unique: DataFrame, window_s: int = 60, tolerance_s: int = 30,
-                    grace_s: int = 5) -> DataFrame:
-    """ON_TIME / LATE / DROPPED per row against each partition's running maximum."""
-    rows = unique.select("topic", "txn_id", "kpartition", "koffset", "event_time")
-    return rows.groupBy("topic", "kpartition").applyInPandasWithState(
-        _classify_partition(window_s, tolerance_s, grace_s), LATENESS_SCHEMA,
-        "m long", "append", GroupStateTimeout.NoTimeout)
+    ``limits`` are those of ``windows.classify_lateness``. A batch that is run again after a stop
+    starts from the maxima of the batches before it, and replaces its own rows.
+    """
+    spark = unique.sparkSession
+    partition = ["topic", "kpartition"]
+
+    def classify(batch: DataFrame, batch_id: int) -> None:
+        newest = None
+        if batch_id:
+            newest = (spark.read.parquet(f"{out_dir}/newest").where(F.col("_batch") < batch_id)
+                      .groupBy(*partition).agg(F.max("newest").alias("newest")))
+        rows = cut_lineage(batch)
+        classify_lateness(rows, newest=newest, **limits).write.mode("overwrite").parquet(
+            f"{out_dir}/lateness/_batch={batch_id}")
+        rows.groupBy(*partition).agg(F.max("event_time").alias("newest")).write.mode("overwrite").parquet(
+            f"{out_dir}/newest/_batch={batch_id}")
+
+    (unique.writeStream.foreachBatch(classify).trigger(availableNow=True)
+     .option("checkpointLocation", f"{out_dir}/_checkpoint").start().awaitTermination())
+    return spark.read.parquet(f"{out_dir}/lateness").drop("_batch")

@@ -112,9 +112,11 @@ def event_vs_processing(enriched: DataFrame, size_s: int = 60) -> DataFrame:
 
 
 def classify_lateness(unique: DataFrame, window_s: int = 60, tolerance_s: int = 30,
-                      grace_s: int = 5) -> DataFrame:
+                      grace_s: int = 5, newest: DataFrame | None = None) -> DataFrame:
     """ON_TIME / LATE / DROPPED against a per-partition running maximum event time.
 
+    ``newest(topic, kpartition, newest)`` has the newest event times before these rows, if any.
+
     The running maximum in offset order is computed range-partitioned within each
     topic partition, so a partition is not processed by a single task.
     """
@@ -122,6 +124,9 @@ def classify_lateness(unique: DataFrame, window_s: int = 60, tolerance_s: int =
                          F.unix_micros("event_time").alias("_t"))
     run = running_aggregates(base, ["koffset"], {"_m": ("max", F.col("_t"))},
                              ["topic", "kpartition"], include_ties=False)
+    if newest is not None:
+        run = (run.join(newest, ["topic", "kpartition"], "left")
+               .withColumn("_m", F.greatest("_m", F.unix_micros("newest"))))
     w_us, tol_us, grace_us = window_s * 10**6, tolerance_s * 10**6, grace_s * 10**6
     start_us = F.floor(F.col("_t") / w_us) * w_us
     estado = (F.when(start_us + w_us < F.col("_m") - tol_us, "DROPPED")
