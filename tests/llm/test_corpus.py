@@ -230,6 +230,11 @@ def test_text_probabilities(spark, docs, texts, none):
     assert seldom[42].score > seldom[43].score + 0.5
     whole = by_id(score_texts(docs, F.col("doc_id") % 5 != 0, common_share=1.0, common_bytes=1.0))
     assert all(whole[i].score == pytest.approx(r.score) and whole[i].n_known == r.n_known for i, r in got.items())
+    assert by_id(score_texts(docs, F.col("doc_id") % 5 != 0, depth=5)) == got
+    deeper = by_id(score_texts(docs, F.lit(True), depth=6))
+    assert deeper[63].score > by_id(score_texts(docs, F.lit(True), depth=3))[63].score
+    with pytest.raises(ValueError):
+        score_texts(docs, F.lit(True), depth=7)
     ends = spark.createDataFrame([(i, c) for i, c in enumerate("abc")], "doc_id int, text string")
     assert sum(10**r.score for r in score_texts(ends, F.lit(True)).collect()) < 1
 

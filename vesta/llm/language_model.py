@@ -2,7 +2,7 @@
 
 A text is its words, A-Z lower-cased, with one space between them and one end mark. Every
 byte is coded as eight binary choices. For each choice the model keeps Krichevsky-Trofimov
-counts under the last 0, 1, ... 5 bytes, and mixes the estimates by how well each depth
+counts under the last 0, 1, ... ``depth`` bytes, and mixes the estimates by how well each depth
 explained the training corpus (context-tree weighting). Contexts met fewer than ``LEAST``
 times are one branch of the context above them, so every byte counts, and a larger corpus
 gives a larger tree.
@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from vesta.llm import flat_text as ft
 from vesta.llm.common import stored
 
-DEPTH = 5
 TOP = 3
 LEAST = 8
 END = 10
@@ -61,27 +60,27 @@ class Mix(NamedTuple):
     chance: np.ndarray
 
 
-def _keys(block: ft.Block, words: ft.Words) -> tuple[np.ndarray, np.ndarray]:
-    """Every coded byte below the ``DEPTH`` bytes before it, as one number; document bounds."""
+def _keys(block: ft.Block, words: ft.Words, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every coded byte below the ``depth`` bytes before it, as one number; document bounds."""
     data = ft.lower_ascii(block.data)
     count, length = np.diff(words.first), words.ends - words.starts
     row = ft.document_of(words)
     before = np.r_[0, np.cumsum(length)]
     coded = np.diff(before[words.first]) + np.maximum(count, 1)
     bounds = np.r_[0, np.cumsum(coded)]
-    offset = bounds[:-1] + DEPTH * np.arange(1, len(bounds))
+    offset = bounds[:-1] + depth * np.arange(1, len(bounds))
     at = offset[row] + before[:-1] - before[words.first[row]] + np.arange(len(row)) - words.first[row]
-    stream = np.full(bounds[-1] + DEPTH * len(coded), END, np.uint8)
+    stream = np.full(bounds[-1] + depth * len(coded), END, np.uint8)
     stream[np.repeat(at - before[:-1], length) + np.arange(before[-1])] = data[~ft.SPACE[data]]
     inner = np.r_[row[1:] == row[:-1], False] if len(row) else np.zeros(0, bool)
     stream[(at + length)[inner]] = 32
-    key = np.zeros(len(stream) - DEPTH, np.int64)
-    for place in range(DEPTH + 1):
-        key = (key << 8) | stream[place:len(stream) - DEPTH + place]
+    key = np.zeros(len(stream) - depth, np.int64)
+    for place in range(depth + 1):
+        key = (key << 8) | stream[place:len(stream) - depth + place]
     used = np.ones(len(stream), bool)
-    for skipped in range(1, DEPTH + 1):
+    for skipped in range(1, depth + 1):
         used[offset - skipped] = False
-    return key[used[DEPTH:]], bounds
+    return key[used[depth:]], bounds
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -108,7 +107,8 @@ def _weigh(own: np.ndarray, deeper: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def _levels(key: np.ndarray, n: np.ndarray, depths: range, below: tuple | None = None) -> Iterator[list[Level]]:
     """For each of the eight choices its levels, deepest first.
 
-    ``below`` has the nodes under the last of ``depths``: node, zeros, ones and ``log_p``.
+    ``below`` has the nodes under the last of ``depths``: node, zeros, ones and ``log_p``. Without
+    it, that is the tree's last level.
     """
     known = {}
     for depth in depths:
@@ -132,7 +132,7 @@ def _levels(key: np.ndarray, n: np.ndarray, depths: range, below: tuple | None =
             log_p, own = _estimate(zeros, ones)
             other, rest = _estimate(zeros - held[0], ones - held[1])
             weight = np.ones(len(node))
-            if depth < DEPTH:
+            if below is not None or depth < depths[-1]:
                 log_p, weight = _weigh(log_p, other + held[2])
             levels.append(Level(rows, place, node, zeros, ones, log_p, weight, own, rest))
             inner = (node, zeros, ones, log_p)
@@ -160,7 +160,7 @@ def _subtrees(batches: Iterator[pa.RecordBatch], most: int = 500_000) -> Iterato
             yield key.to_numpy(), n.to_numpy()
 
 
-def byte_scores(seen: DataFrame) -> DataFrame:
+def byte_scores(seen: DataFrame, depth: int) -> DataFrame:
     """``(key, n, value)``: log10 probability of each coded byte under its deepest known context.
 
     ``seen(key, n)`` has every byte in its context once, with its count in training, 0 for
@@ -171,7 +171,7 @@ def byte_scores(seen: DataFrame) -> DataFrame:
 
     def climb(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, n in _subtrees(batches):
-            for levels in _levels(key, n, range(TOP, DEPTH + 1)):
+            for levels in _levels(key, n, range(TOP, depth + 1)):
                 top = levels[-1]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x) for x in (top.node % 256**TOP, top.zeros, top.ones, top.log_p)],
@@ -192,7 +192,7 @@ def byte_scores(seen: DataFrame) -> DataFrame:
         gram, top = shared.value
         for key, n in _subtrees(batches):
             at, value = np.searchsorted(gram, key % 256**TOP), np.zeros(len(key))
-            for bit, levels in enumerate(_levels(key, n, range(TOP, DEPTH + 1))):
+            for bit, levels in enumerate(_levels(key, n, range(TOP, depth + 1))):
                 mixed, left, chance = (x[bit][at] for x in top)
                 _descend(levels, mixed, left, chance)
                 value += np.log10(np.where((key >> (7 - bit)) & 1, chance, 1 - chance))
@@ -206,8 +206,8 @@ def _counted(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarr
     return key, np.bincount(place, np.concatenate(counts)).astype(np.int64)
 
 
-def _gather(docs: DataFrame, words: bool) -> DataFrame:
-    """``(key, n)``: how often each word, or each byte in its context, occurs in ``docs``."""
+def _gather(docs: DataFrame, depth: int | None = None) -> DataFrame:
+    """``(key, n)``: how often each byte below ``depth`` others, or each word, occurs in ``docs``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, held = [], [], 0
 
@@ -219,7 +219,7 @@ def _gather(docs: DataFrame, words: bool) -> DataFrame:
             for block in ft.blocks(batch.column("text"), 2 << 20):
                 low = block._replace(data=ft.lower_ascii(block.data))
                 found = ft.find_words(low)
-                key = ft.hash_words(low, found) if words else _keys(low, found)[0]
+                key = ft.hash_words(low, found) if depth is None else _keys(low, found, depth)[0]
                 key, n = np.unique(key, return_counts=True)
                 keys.append(key)
                 counts.append(n)
@@ -271,29 +271,32 @@ def _sum_rare(scored: DataFrame, keys: str, values: DataFrame) -> DataFrame:
             .groupBy("row").agg(F.sum("value").alias(f"{keys}_sum"), F.count("*").alias(f"{keys}_met")))
 
 
-def score_texts(docs: DataFrame, training: Column, common_share: float = 1e-6,
+def score_texts(docs: DataFrame, training: Column, depth: int = 5, common_share: float = 1e-6,
                 common_bytes: float = 1e-7) -> DataFrame:
     """Log10 probability of every text under the byte model and under the word model.
 
     Learns from the rows where ``training`` holds. Returns one row per input row:
     ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (of those, seen in training),
     ``train_tokens``, ``base_score``, ``score`` and ``bits_per_byte`` of the coded text. A
-    null text counts as empty: one end. Other columns are ignored.
+    null text counts as empty: one end. Other columns are ignored. ``depth`` (3 to 6) is the
+    number of bytes before each that the byte model looks at; a deeper one needs more text.
 
     Words that make up at least ``common_share`` of the training tokens, at most
     1 / ``common_share`` of them, are looked up in a broadcast table, and so are bytes in
     their context from ``common_bytes`` of the training bytes. Rarer ones are joined.
     """
+    if not TOP <= depth <= 6:
+        raise ValueError(f"depth is {depth}, not {TOP} to 6")
     spark = docs.sparkSession
     learns = F.coalesce(training, F.lit(False))
     learned = docs.where(learns)
     ends = learned.count()
-    seen = stored(_gather(learned, words=False).unionAll(
-        _gather(docs.where(~learns), words=False).select("key", F.lit(0).cast("long").alias("n")))
+    seen = stored(_gather(learned, depth).unionAll(
+        _gather(docs.where(~learns), depth).select("key", F.lit(0).cast("long").alias("n")))
         .groupBy("key").agg(F.sum("n").alias("n")))
     coded = seen.agg(F.coalesce(F.sum("n"), F.lit(0))).head()[0]
-    chances = byte_scores(seen)
-    words = stored(_gather(learned, words=True).withColumn("value", F.log10(F.col("n") + 1)))
+    chances = byte_scores(seen, depth)
+    words = stored(_gather(learned).withColumn("value", F.log10(F.col("n") + 1)))
     kinds, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).head()
     tokens, vocabulary = total + ends, kinds + (ends > 0)
     shared = spark.sparkContext.broadcast((Table.of(chances.where(F.col("n") > common_bytes * coded)),
@@ -305,7 +308,7 @@ def score_texts(docs: DataFrame, training: Column, common_share: float = 1e-6,
             for block in ft.blocks(batch.column("text")):
                 low = block._replace(data=ft.lower_ascii(block.data))
                 found = ft.find_words(low)
-                key, bounds = _keys(low, found)
+                key, bounds = _keys(low, found, depth)
                 bits, met = chances.find(key)
                 word = ft.hash_words(low, found).view(np.int64) if len(found.starts) else np.zeros(0, np.int64)
                 value, hit = known.find(word)
