@@ -93,7 +93,7 @@ class TopicPublisher:
                                      (self.alerts, alerts.join(rows.select("transaction_id", *place), "transaction_id"),
                                       alerts.columns)):
             topic.append(kept.select(F.col("user_id").alias("msg_key"), "transaction_id",
-                                     F.to_json(F.struct(*columns)).alias("msg_value"), *place), place, batch)
+                                     F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("msg_value"), *place), place, batch)
 
     def run(self, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """Publish all available input, then stop; returns both topics."""
