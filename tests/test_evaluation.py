@@ -40,6 +40,21 @@ def test_ranking_metrics_match_brute_force_with_ties(spark):
     assert abs(r.average_precision - _brute_ap(rows)) < 1e-12
 
 
+def test_curves_match_direct_counts(spark):
+    random.seed(7)
+    rows = [(int(random.random() < 0.3), round(random.random(), 1)) for _ in range(200)]
+    positives = sum(y for y, _ in rows)
+    roc = {r.threshold: (r.fpr, r.tpr) for r in ev.roc_curve(_df(spark, rows)).collect()}
+    pr = {r.threshold: (r.precision, r.recall) for r in ev.pr_curve(_df(spark, rows)).collect()}
+    assert set(roc) == set(pr) == {p for _, p in rows}
+    for s in roc:
+        taken = [y for y, p in rows if p >= s]
+        hits = sum(taken)
+        assert roc[s] == ((len(taken) - hits) / (len(rows) - positives), hits / positives)
+        assert pr[s] == (hits / len(taken), hits / positives)
+    assert {r.tpr for r in ev.roc_curve(_df(spark, [(0, 0.2), (0, 0.3)])).collect()} == {None}
+
+
 def test_auc_is_null_with_one_class(spark):
     assert ev.ranking_metrics(_df(spark, [(0, 0.2), (0, 0.3)])).head().roc_auc is None
 

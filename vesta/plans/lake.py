@@ -741,6 +741,43 @@ SELECT id_cliente, nome_cliente, segmento, cidade_cliente, estado_cliente,
 FROM done GROUP BY ALL
 """
 
+TOP_CUSTOMERS_SQL = f"""
+SELECT row_number() OVER (ORDER BY faturamento_cliente DESC NULLS LAST, id_cliente NULLS LAST) AS rank, *
+FROM ({CUSTOMER_360_SQL}) ORDER BY rank LIMIT 10
+"""
+
+TOP_PRODUCTS_SQL = ENRICHED_SALES_SQL + f""",
+g AS (SELECT nome_produto, categoria, {_MONEY} AS faturamento, count(DISTINCT id_venda) AS total_vendas,
+             sum(quantidade)::BIGINT AS unidades FROM done GROUP BY nome_produto, categoria)
+SELECT row_number() OVER (ORDER BY faturamento DESC NULLS LAST, nome_produto NULLS LAST,
+                                   categoria NULLS LAST) AS rank, *
+FROM g ORDER BY rank LIMIT 10
+"""
+
+ORPHAN_SALES_SQL = ENRICHED_SALES_SQL + """,
+o AS (SELECT id_venda, id_cliente, id_produto, id_loja, id_vendedor, concat_ws(', ',
+        CASE WHEN NOT EXISTS (FROM rc WHERE rc.id_cliente = rs.id_cliente) THEN 'cliente' END,
+        CASE WHEN NOT EXISTS (FROM rp WHERE rp.id_produto = rs.id_produto) THEN 'produto' END,
+        CASE WHEN NOT EXISTS (FROM rl WHERE rl.id_loja = rs.id_loja) THEN 'loja' END,
+        CASE WHEN NOT EXISTS (FROM rv WHERE rv.id_vendedor = rs.id_vendedor) THEN 'vendedor' END) AS missing
+      FROM rs)
+SELECT * FROM o WHERE missing <> ''
+"""
+
+PURCHASE_SEQUENCE_SQL = ENRICHED_SALES_SQL + """
+SELECT id_cliente, id_venda, data_venda, valor_total, row_number() OVER p AS compra_n,
+       lag(valor_total) OVER p AS valor_anterior, lead(valor_total) OVER p AS valor_seguinte
+FROM rs WHERE id_cliente IS NOT NULL
+WINDOW p AS (PARTITION BY id_cliente ORDER BY data_venda NULLS LAST, id_venda, valor_total)
+"""
+
+DATE_DIMENSION_SQL = ENRICHED_SALES_SQL + """
+SELECT DISTINCT data_venda, year(data_venda) AS ano, month(data_venda) AS mes,
+       strftime(data_venda, '%Y-%m') AS ano_mes, quarter(data_venda) AS trimestre,
+       dayofweek(data_venda) + 1 AS dia_semana_numero, dayname(data_venda) AS dia_semana
+FROM rs WHERE data_venda IS NOT NULL
+"""
+
 STATUS_SHARE_SQL = ENRICHED_SALES_SQL + """
 SELECT status_venda, count(*) AS total_vendas,
        round(CAST(count(*) * 100 AS DECIMAL(38,6)) / sum(count(*)) OVER (), 2)::DOUBLE

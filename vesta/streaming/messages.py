@@ -243,3 +243,56 @@ SELECT pid, count(*) AS mensagens, count(DISTINCT t) AS unicas,
        round(100.0 * (count(*) - count(DISTINCT t)) / count(*), 1) AS taxa_duplicacao
 FROM d GROUP BY pid
 """
+
+# Reference SQL (DuckDB) for the topic: valid messages (d), their first arrivals (u) and those
+# enriched (n).
+TOPIC_SQL = """
+WITH v AS (
+  SELECT kpartition, koffset, make_timestamp(epoch_us(broker_time)) AS broker_time, msg_value AS m
+  FROM txn_messages
+  WHERE json_valid(msg_value) AND json_type(msg_value) = 'OBJECT'
+    AND json_type(msg_value, '$.val') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+    AND coalesce(json_type(msg_value, '$.txn_id'), 'NULL') <> 'NULL'
+    AND coalesce(json_type(msg_value, '$.usr'), 'NULL') <> 'NULL'
+    AND json_type(msg_value, '$.ts') IN ('UBIGINT', 'BIGINT')),
+d AS (
+  SELECT kpartition, koffset, broker_time, m ->> '$.txn_id' AS txn_id, m ->> '$.usr' AS usr,
+         m ->> '$.cat' AS cat, CAST(m ->> '$.val' AS DOUBLE) AS val,
+         make_timestamp(CAST(m ->> '$.ts' AS BIGINT) * 1000) AS event_time,
+         m ->> '$.src' AS src, m ->> '$.pid' AS pid, TRY_CAST(m ->> '$.seq' AS BIGINT) AS seq
+  FROM v),
+u AS (
+  SELECT * FROM d QUALIFY 1 = row_number() OVER (
+    PARTITION BY txn_id ORDER BY broker_time NULLS FIRST, kpartition, koffset)),
+n AS (
+  SELECT txn_id AS transaction_id, 'usr_' || usr AS user_id,
+         coalesce(cat, 'desconhecida') AS categoria, val AS valor,
+         coalesce(src, 'desconhecido') AS canal,
+         CASE WHEN cat = 'joias' THEN 'MUITO_ALTO' WHEN cat IN ('eletronicos', 'viagens') THEN 'ALTO'
+              WHEN cat IN ('roupas', 'alimentos') THEN 'BAIXO' ELSE 'MEDIO' END AS nivel_risco,
+         val > 5000 AS suspeita_fraude,
+         CASE WHEN val < 50 THEN 'MICRO' WHEN val < 500 THEN 'PEQUENO' WHEN val < 5000 THEN 'MEDIO'
+              ELSE 'GRANDE' END AS faixa_valor,
+         event_time, broker_time AS process_time,
+         epoch_us(broker_time) // 1000 - epoch_us(event_time) // 1000 AS latencia_ms
+  FROM u)
+"""
+
+ENRICH_SQL = TOPIC_SQL + "SELECT * FROM n"
+
+IDEMPOTENCY_KEYS_SQL = TOPIC_SQL + """
+SELECT kpartition, koffset, txn_id, pid, seq,
+       pid || '-' || CASE WHEN seq < 1000000 THEN lpad(seq::VARCHAR, 6, '0') ELSE seq::VARCHAR END AS chave
+FROM d
+"""
+
+FRAUD_ALERTS_SQL = TOPIC_SQL + """
+SELECT 'FRAUDE_POTENCIAL' AS alert_type, transaction_id, user_id, valor, nivel_risco, categoria, event_time
+FROM n WHERE suspeita_fraude
+"""
+
+ALERT_SUMMARY_SQL = TOPIC_SQL + """
+SELECT nivel_risco, count(*) AS alertas,
+       round(sum(CAST(valor AS DECIMAL(28,6))), 2)::DOUBLE AS valor_em_risco
+FROM n WHERE suspeita_fraude GROUP BY nivel_risco
+"""

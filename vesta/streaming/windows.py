@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vesta.functions.money import as_money, half_up_exact, money_avg, money_sum
 from vesta.operators.ordered import running_aggregates
+from vesta.streaming.messages import TOPIC_SQL
 
 ARRIVAL = ["process_time", "kpartition", "koffset"]
 
@@ -162,3 +163,50 @@ def closed_windows(stream: DataFrame, size: str = "60 seconds", tolerance: str =
     return (unique.groupBy(F.window("event_time", size).alias("w"))
             .agg(F.count("*").alias("eventos"), money_sum("val").alias("soma"))
             .select(F.col("w.start").alias("window_start"), "eventos", "soma"))
+
+
+# Reference SQL (DuckDB) for the windows, on the views of the topic's SQL.
+TUMBLING_METRICS_SQL = TOPIC_SQL + """,
+w AS (SELECT *, time_bucket(INTERVAL 10 SECONDS, event_time, TIMESTAMP '1970-01-01') AS s FROM n),
+top AS (SELECT s, categoria FROM w GROUP BY s, categoria
+        QUALIFY 1 = row_number() OVER (PARTITION BY s ORDER BY count(*) DESC, categoria)),
+g AS (SELECT s, count(*) AS total, sum(CAST(valor AS DECIMAL(28,6))) AS valor,
+             sum(CAST(round(valor * 1000000) AS HUGEINT)) AS micro, count(valor) AS valores,
+             max(valor) AS maior, count(*) FILTER (WHERE suspeita_fraude) AS suspeitas
+      FROM w GROUP BY s)
+SELECT s AS window_start, s + INTERVAL 10 SECONDS AS window_end, total AS total_txns,
+       round(valor, 2)::DOUBLE AS valor_total,
+       ((2 * micro + 10000 * valores) // (20000 * valores) / 100.0)::DOUBLE AS valor_medio,
+       maior AS valor_max, categoria AS categoria_top, suspeitas
+FROM g JOIN top USING (s)
+"""
+
+EVENT_VS_PROCESSING_SQL = TOPIC_SQL + """,
+b AS (SELECT event_time AS t, CAST(valor AS DECIMAL(28,6)) AS e, 0 AS p FROM n
+      UNION ALL SELECT process_time, 0, CAST(valor AS DECIMAL(28,6)) FROM n),
+g AS (SELECT time_bucket(INTERVAL 60 SECONDS, t, TIMESTAMP '1970-01-01') AS janela,
+             round(sum(e), 2)::DOUBLE AS e, round(sum(p), 2)::DOUBLE AS p FROM b GROUP BY janela)
+SELECT janela, e AS soma_evento, p AS soma_processamento, e - p AS diferenca,
+       abs(e - p) > 0.01 AS divergente FROM g
+"""
+
+_LATENESS_SQL = TOPIC_SQL + """,
+m AS (SELECT *, time_bucket(INTERVAL 60 SECONDS, event_time, TIMESTAMP '1970-01-01') AS s,
+             max(event_time) OVER (PARTITION BY kpartition ORDER BY koffset
+                                   ROWS UNBOUNDED PRECEDING) AS newest FROM u),
+l AS (SELECT *, CASE WHEN s + INTERVAL 60 SECONDS < newest - INTERVAL 30 SECONDS THEN 'DROPPED'
+                     WHEN event_time < newest - INTERVAL 5 SECONDS THEN 'LATE'
+                     ELSE 'ON_TIME' END AS estado FROM m)
+"""
+
+LATENESS_SQL = _LATENESS_SQL + """
+SELECT txn_id, kpartition, koffset, event_time, s AS window_start, newest AS watermark_max,
+       epoch_ms(newest) - epoch_ms(event_time) AS atraso_ms, estado
+FROM l
+"""
+
+WATERMARKED_TOTALS_SQL = _LATENESS_SQL + """
+SELECT s AS window_start, count(*) AS eventos, round(sum(CAST(val AS DECIMAL(28,6))), 2)::DOUBLE AS soma,
+       count(*) FILTER (WHERE estado = 'LATE') AS atrasados
+FROM l WHERE estado <> 'DROPPED' GROUP BY s
+"""
