@@ -4,7 +4,7 @@ Two variable-order Markov models over characters, one of accepted and one of rej
 URLs, are fitted on the URLs that the rules decide. Order-k estimates back off to order
 k - 1 with Witten-Bell weights. A URL's score is the difference of the two models'
 log-likelihoods per character; the decision threshold is calibrated on a fifth of the
-rule-decided URLs that the models do not see. Everything runs as DataFrame aggregates
+rule-decided addresses, which the models do not see on any page. Everything runs as DataFrame aggregates
 and joins on distinct character runs, which are far fewer than characters.
 """
 
@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vesta.llm.common import fold, stored
+from vesta.llm.common import stored
 
 #: (host, path, verdict): a rule holds for its host and every subdomain of it.
 RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -83,10 +83,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
                                                 string.ascii_uppercase, string.ascii_lowercase)
                          .alias("host"), F.regexp_extract(url, ADDRESS, 2).alias("path")))
     name, verdict = _rule(rules)
-    rows = rows.withColumns({"rule": name, "ruled": verdict, "held": fold("page_id", 5) == 0})
-    addresses = stored(rows.groupBy("host", "path", "ruled").agg(
-        F.count_if(~F.coalesce("held", F.lit(False))).alias("seen"),
-        F.count_if("held").alias("unseen")))
+    rows = rows.withColumns({"rule": name, "ruled": verdict})
+    held = F.pmod(F.xxhash64("host", "path"), F.lit(5)) == 0
+    addresses = stored(rows.groupBy("host", "path", "ruled").agg(F.count("*").alias("pages")).select(
+        "host", "path", "ruled", F.when(held, 0).otherwise(F.col("pages")).alias("seen"),
+        F.when(held, F.col("pages")).otherwise(0).alias("unseen")))
 
     def learned(side: str) -> Column:
         return F.sum(F.when(F.col("ruled") == side, F.col("seen")).otherwise(0))
