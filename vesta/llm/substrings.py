@@ -1,17 +1,16 @@
 """Removal of passages that an earlier document already holds.
 
-Every run of ``length`` words is a suffix of its document cut at that depth. Suffixes get
-a 64-bit code whose leading bits stand for the first word, then the second, and whose
-last 46 bits stand for the whole run, so that code order keeps suffixes with a common
-prefix together. A first pass counts suffixes per prefix; the second deals them into
-groups of about ``group_size`` by prefixes as long as their counts demand. In a group,
-the sorted codes are the leaves of its suffix tree, and each run of equal codes is an
-internal node at depth ``length``: a repeat. The node's smallest document keeps it.
+Every run of ``length`` words is a suffix of its document cut at that depth. It has a prefix
+of 18 bits, which stand for its first word and then its second, and a 64-bit code of the
+whole run. A first pass counts suffixes per prefix; the second deals them into groups of about
+``group_size``, each a range of prefixes or, where a prefix is frequent, of the codes below it.
+In a group, suffixes of one code are a node at depth ``length``: a repeat. The node's smallest
+document keeps it.
 
 Copies inside one block of documents are settled before the shuffle, so a passage that
 sits in a third of all documents reaches its group once per block and not once per
-document. Two different runs get equal codes with a chance of about 2^-64, and of 2^-46 if
-they begin with the same two words.
+document. Two different runs get equal codes with a chance of about 2^-64, whatever words
+they begin with.
 """
 
 from __future__ import annotations
@@ -29,24 +28,21 @@ from vesta.llm import flat_text as ft
 from vesta.llm.common import stored
 
 PREFIX_BITS = 18
-_REST = np.uint64(64 - PREFIX_BITS)
 _SLICES = 64
 _PART = "part int, ids binary, at binary, codes binary"
 
 
-def _suffixes(block: ft.Block, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Code, row and word position of each run of ``length`` words in the block."""
+def _suffixes(block: ft.Block, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Prefix, code, row and word position of each run of ``length`` words in the block."""
     words = ft.find_words(block)
     starts = ft.run_starts(words, length)
     if not len(starts):
-        return np.zeros(0, np.uint64), starts, starts
+        return starts, np.zeros(0, np.uint64), starts, starts
     word = ft.hash_words(block, words)
     second = word[starts + min(1, length - 1)]
-    code = ((word[starts] >> np.uint64(54)) << np.uint64(54)
-            | (second >> np.uint64(56)) << _REST
-            | ft.hash_runs(word, length)[starts] >> np.uint64(PREFIX_BITS))
+    prefix = (word[starts] >> np.uint64(54)) << np.uint64(8) | second >> np.uint64(56)
     row = ft.document_of(words)[starts]
-    return code, row, starts - words.first[row]
+    return prefix.astype(np.int64), ft.hash_runs(word, length)[starts], row, starts - words.first[row]
 
 
 def _prefix_counts(docs: DataFrame, length: int) -> np.ndarray:
@@ -55,8 +51,7 @@ def _prefix_counts(docs: DataFrame, length: int) -> np.ndarray:
         total = np.zeros(1 << PREFIX_BITS, np.int64)
         for batch in batches:
             for block in ft.blocks(batch.column("text")):
-                code, _, _ = _suffixes(block, length)
-                total += np.bincount((code >> _REST).astype(np.int64), minlength=len(total))
+                total += np.bincount(_suffixes(block, length)[0], minlength=len(total))
         yield pa.RecordBatch.from_pydict({
             "slice": pa.array(range(_SLICES), pa.int32()),
             "counts": [part.tobytes() for part in total.reshape(_SLICES, -1)]})
@@ -101,7 +96,7 @@ def repeated_runs(docs: DataFrame, length: int = 13, group_size: int = 2_000_000
             doc_ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             shifts = batch.column("shift").to_numpy(zero_copy_only=False)
             for block in ft.blocks(batch.column("text"), 3 << 20):
-                code, row, at = _suffixes(block, length)
+                prefix, code, row, at = _suffixes(block, length)
                 if not len(code):
                     continue
                 ids = doc_ids[block.first + row]
@@ -113,8 +108,7 @@ def repeated_runs(docs: DataFrame, length: int = 13, group_size: int = 2_000_000
                                   np.diff(np.r_[firsts, len(ranked)]))
                 copied = np.zeros(len(code), bool)
                 copied[order] = owner > least
-                prefix = (code >> _REST).astype(np.int64)
-                depth = (code << np.uint64(PREFIX_BITS)).astype(np.float64) / 2.0**64
+                depth = code.astype(np.float64) / 2.0**64
                 part = (start[prefix] + share[prefix] * depth).astype(np.int32)
                 part[copied] = -1 - ids[copied] % homes
                 order = np.argsort(part, kind="stable")
