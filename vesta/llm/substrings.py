@@ -128,12 +128,19 @@ def repeated_runs(docs: DataFrame, length: int = 13, group_size: int = 2_000_000
         at = np.concatenate([np.frombuffer(x, np.uint8).reshape(4, -1).T.ravel().view("<u4")
                              for x in rows["at"]])
         if rows["part"].iloc[0] >= 0:
-            code = np.frombuffer(b"".join(rows["codes"]), np.uint64)
-            order = np.argsort(code)
-            leaves, owner = code[order], ids[order]
-            node = np.flatnonzero(np.r_[True, leaves[1:] != leaves[:-1]])
-            least = np.repeat(np.minimum.reduceat(owner, node), np.diff(np.r_[node, len(leaves)]))
-            later = order[owner > least]
+            leaves = np.frombuffer(b"".join(rows["codes"]), np.uint64)
+            order = np.argsort(leaves).astype(np.int32)
+            leaves = leaves[order]
+            same = leaves[1:] == leaves[:-1]
+            del leaves
+            # Only suffixes that share their code with a neighbour belong to a repeat.
+            shared = np.r_[same, False] | np.r_[False, same]
+            first = ~np.r_[False, same][shared]
+            order = order[shared]
+            owner, node = ids[order], np.flatnonzero(first)
+            if len(node):
+                owner = owner > np.repeat(np.minimum.reduceat(owner, node), np.diff(np.r_[node, len(owner)]))
+            later = order[owner.astype(bool)]
             ids, at = ids[later], at[later]
         home, parts = _split_by(ft.mix(ids.view(np.uint64)).view(np.int64) % homes, ids, at)
         return pd.DataFrame({"home": home, "ids": parts[0], "at": parts[1]})
