@@ -2,6 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from vesta.operators import models as md
 from vesta.plans import credit, credit_models, nps
 
 
@@ -42,3 +43,12 @@ def test_priority_queue_orders_by_probability(spark, data_dir):
     m = {r.d: r.p for r in scored.groupBy((F.col("nps_score") <= 6).alias("d"))
          .agg(F.avg("detractor_probability").alias("p")).collect()}
     assert m[True] > m[False]
+
+
+def test_forest_keeps_each_rows_node_between_levels(spark):
+    rows = spark.range(600).select((F.col("id") % 7 % 2).cast("int").alias("y"), md.array_to_vector(F.array(
+        *[F.pmod(F.xxhash64(F.lit(k), "id"), F.lit(50)).cast("double") for k in range(4)])).alias("features"))
+    forest = md.forest("y", 5)
+    assert forest.getCacheNodeIds()
+    walked = forest.copy({forest.cacheNodeIds: False})
+    assert forest.fit(rows).toDebugString.split("\n")[1:] == walked.fit(rows).toDebugString.split("\n")[1:]
