@@ -212,6 +212,29 @@ def test_published_topics_keep_order_and_offsets(spark, scratch):
     assert runner.alerts.read({0: 3}).count() == runner.alerts.read().count() - 3
 
 
+def test_messages_of_one_partition_are_written_by_many_tasks(spark, scratch):
+    import json
+    import os
+
+    from vesta.streaming import stateful, topics
+
+    # Made-up payloads, all suspicious, so that all go to the one partition of the alerts.
+    start = int(T0.replace(tzinfo=dt.timezone.utc).timestamp())
+    rows = [("t", 0, i, "u", json.dumps({"txn_id": f"t{i}", "usr": f"u{i % 9}", "val": 9000, "ts": 1000 * (start + i)}),
+             T0 + dt.timedelta(seconds=i)) for i in range(400)]
+    tables = os.path.join(scratch, "spread_source")
+    spark.createDataFrame(rows, M.TOPIC_SCHEMA).write.parquet(os.path.join(tables, "txn_messages.parquet"))
+    publisher = topics.TopicPublisher(spark, os.path.join(scratch, "spread"))
+    publisher.run(tables)
+    files = spark.read.parquet(publisher.alerts.messages).groupBy("_metadata.file_path").count().collect()
+    assert sum(f["count"] for f in files) == 400 and max(f["count"] for f in files) < 300
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with stateful.tasks_for(spark, 1000, per_task=10):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "100"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_state_forgets_old_transactions(spark, scratch):
     import os
 

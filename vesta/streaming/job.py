@@ -107,10 +107,11 @@ class StreamJob:
                               max_files_per_trigger=max_files_per_trigger)
         rejected = M.classify(stream).filter(F.col("erro").isNotNull())
         unique = stateful.first_arrivals_stream(M.decode(stream), self.remember)
-        for rows, write, name in ((rejected, self.write_dead_letters, "dead_letters"),
-                                  (unique, self.process, "enriched")):
-            (rows.writeStream.outputMode("update").foreachBatch(write).trigger(availableNow=True)
-                 .option("checkpointLocation", self.path(f"_checkpoint_{name}")).start().awaitTermination())
+        with stateful.tasks_for(self.spark, M.read_topic(self.spark, tables_dir).count()):
+            for rows, write, name in ((rejected, self.write_dead_letters, "dead_letters"),
+                                      (unique, self.process, "enriched")):
+                (rows.writeStream.outputMode("update").foreachBatch(write).trigger(availableNow=True)
+                     .option("checkpointLocation", self.path(f"_checkpoint_{name}")).start().awaitTermination())
         return self.counts()
 
     def read(self, sink: str) -> DataFrame:

@@ -9,7 +9,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vesta.sources.tables import cut_lineage
@@ -20,6 +23,22 @@ from vesta.streaming.windows import classify_lateness
 REMEMBER = "7 days"
 
 
+@contextmanager
+def tasks_for(spark: SparkSession, rows: int, per_task: int = 100_000) -> Iterator[None]:
+    """Streams started within shuffle some ``per_task`` of ``rows`` a task, not ever more.
+
+    A stream plans without adaptive execution, and its state keeps the number of tasks that it
+    started with. The session's own number stays the least.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, max(int(before), -(-rows // per_task)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def first_arrivals_stream(decoded: DataFrame, remember: str = REMEMBER) -> DataFrame:
     """The first arrival of each transaction, once; for update mode.
 

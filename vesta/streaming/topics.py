@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vesta.operators.ordered import positions
 from vesta.sources.tables import cut_lineage, job_dir
 from vesta.streaming import messages as M
-from vesta.streaming.stateful import first_arrivals_stream
+from vesta.streaming.stateful import first_arrivals_stream, tasks_for
 
 #: Broker options: a message may get lost but never repeated, or repeated but never lost.
 AT_MOST_ONCE = {"kafka.acks": "0", "kafka.retries": "0", "kafka.enable.idempotence": "false"}
@@ -59,7 +59,8 @@ class StoredTopic:
         home = F.pmod(F.crc32(F.coalesce("msg_key", F.lit("")).cast("binary")), F.lit(self.partitions)).cast("int")
         placed = positions(records.withColumn("kpartition", home), order, ["kpartition"], "place")
         offset = (F.coalesce("next", F.lit(0)) + F.col("place")).cast("bigint")
-        new = placed.join(ends, "kpartition", "left").select(
+        # One row per partition: sent to the tasks, so that a partition's messages stay spread.
+        new = placed.join(F.broadcast(ends), "kpartition", "left").select(
             "kpartition", offset.alias("koffset"), "msg_key", "transaction_id", "msg_value")
         new.write.mode("overwrite").parquet(f"{self.messages}/_batch={batch}")
         written = self.spark.read.parquet(f"{self.messages}/_batch={batch}")
@@ -98,9 +99,10 @@ class TopicPublisher:
     def run(self, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """Publish all available input, then stop; returns both topics."""
         stream = M.read_topic(self.spark, tables_dir, stream=True, max_files_per_trigger=max_files_per_trigger)
-        (first_arrivals_stream(M.decode(stream)).writeStream.outputMode("update").foreachBatch(self.publish)
-         .trigger(availableNow=True).option("checkpointLocation", os.path.join(self.root, "_checkpoint"))
-         .start().awaitTermination())
+        with tasks_for(self.spark, M.read_topic(self.spark, tables_dir).count()):
+            (first_arrivals_stream(M.decode(stream)).writeStream.outputMode("update").foreachBatch(self.publish)
+             .trigger(availableNow=True).option("checkpointLocation", os.path.join(self.root, "_checkpoint"))
+             .start().awaitTermination())
         return self.enriched.read().unionByName(self.alerts.read())
 
 
