@@ -52,3 +52,23 @@ def test_forest_keeps_each_rows_node_between_levels(spark):
     assert forest.getCacheNodeIds()
     walked = forest.copy({forest.cacheNodeIds: False})
     assert forest.fit(rows).toDebugString.split("\n")[1:] == walked.fit(rows).toDebugString.split("\n")[1:]
+
+
+def test_calibration_splits_each_outer_fold_once(spark, monkeypatch):
+    rows = spark.range(400).select(
+        F.col("id").alias(credit.ID), (F.col("id") % 4 == 0).cast("int").alias(credit.LABEL),
+        F.pmod(F.xxhash64("id"), F.lit(50)).cast("double").alias("score_credito"),
+        F.lit("Sul").alias("regiao"), (F.col("id") % 5).cast("int").alias("fold"))
+    split, seeds = credit_models.sampling.stratified_folds, []
+
+    def counted(df, id_col, label, k, seed):
+        seeds.append(seed)
+        return split(df, id_col, label, k, seed)
+
+    monkeypatch.setattr(credit_models.sampling, "stratified_folds", counted)
+    monkeypatch.setattr(credit_models, "NUMERIC_FEATURES", ["score_credito"])
+    monkeypatch.setattr(credit_models, "CATEGORICAL", ["regiao"])
+    scores = credit_models.calibrated_oof(rows, "logistic", inner=2).collect()
+    assert len(seeds) == len(set(seeds)) == 5
+    assert sorted(r[credit.ID] for r in scores) == list(range(400))
+    assert all(0 <= r.oof_probability <= 1 for r in scores)
