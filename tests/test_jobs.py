@@ -84,6 +84,27 @@ def test_monthly_merges_end_in_the_tables_of_one_pass(spark, small, scratch):
         assert sorted(map(repr, live(state).collect())) == sorted(map(repr, whole.collect()))
 
 
+def test_merges_read_their_feed_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def month(text):
+        read.add(1)
+        return text
+
+    # Odd months too: an empty one, one that reads like a number, and one that is no file name.
+    rows = [(1, "2025-02", "a"), (2, "", "b"), (3, "2025-02", None), (4, "07", "c"), (4, "07", "c"), (5, "a/b= %", "d")]
+    feed = merges.Feed("plain", "id", spark.createDataFrame(rows, "id int, month string, v string")
+                       .withColumn("lote", F.udf(month)("month")).drop("month"),
+                       lambda state, batch: (batch if state is None else state.union(batch)).distinct(), lambda state: state)
+    out = os.path.join(scratch, "read_once")
+    for _ in range(2):
+        assert merges.merge_by_month(feed, out) == [
+            ("plain", "", 1, 0, 0, 1), ("plain", "07", 1, 0, 0, 2), ("plain", "2025-02", 2, 0, 0, 4), ("plain", "a/b= %", 1, 0, 0, 5)]
+    assert read.value == 2 * len(rows)
+    nothing = merges.Feed("nothing", "id", feed.changes.limit(0), feed.merge, feed.live)
+    assert merges.merge_by_month(nothing, out) == []
+
+
 def test_state_comparison_counts_inserts_updates_and_removals(spark):
     before = spark.createDataFrame([(1, "a"), (2, None), (3, "c"), (4, "d")], "id int, v string")
     after = spark.createDataFrame([(1, "a"), (2, None), (3, None), (5, "e")], "id int, v string")

change_merge_job: each merge reads its own month of the feed only

Symptom: Merging a feed of 0.01 GB read 7.35 million rows, far more than it holds.
Evidence: Every month's merge read the whole feed again and parsed all of its JSON records to find that month's.
Fix: The changes are written once to a folder per month, and a merge reads its month's folder.
Effect: at 1 GB of input CPU 1243 -> 939 s, shuffle 3.77 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 1.58 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 75 -> 138 MB; at 6 GB of input CPU 5391 -> 2857 s, shuffle 23.25 -> 23.24 GB, spill 0.00 -> 0.00 GB, read 18.83 -> 8.99 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 268 -> 419 MB; with hot keys, at 1 GB of input CPU 1260 -> 752 s, shuffle 3.77 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 1.58 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 75 -> 138 MB.

@@ -8,10 +8,11 @@ removed them: an old change that arrives late or twice undoes nothing.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vesta.functions.numbers import utc_month
@@ -42,14 +43,27 @@ def compare_states(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
         F.count_if(gone).alias("removidos"), F.count_if(~gone).alias("linhas"))
 
 
+def _month_folder(month: Column | str) -> Column:
+    """Name of a month's folder; never empty, as an empty name would be read back as null."""
+    return F.concat(F.lit("m"), month)
+
+
+def store_by_month(changes: DataFrame, path: str) -> DataFrame:
+    """Write changes to a folder per month, so that a merge reads its own month only."""
+    foldered = changes.withColumn("_folder", _month_folder("lote"))
+    foldered.write.partitionBy("_folder").parquet(path)
+    return changes.sparkSession.read.schema(foldered.schema).parquet(path)
+
+
 def merge_by_month(feed: Feed, out_dir: str) -> list[tuple]:
     """Merge a feed's months in order; one report row per month with a readable change."""
     spark, state, report = feed.changes.sparkSession, None, []
-    months = sorted(r.lote for r in feed.changes.select("lote").distinct().collect())
+    changes = store_by_month(feed.changes, os.path.join(out_dir, feed.table, "changes", uuid.uuid4().hex))
+    months = sorted(r.lote for r in changes.select("lote").distinct().collect())
     for turn, month in enumerate(months):
         # Two folders take turns: the state being read is never the one being replaced.
         path = os.path.join(out_dir, feed.table, f"state_{turn % 2}")
-        batch = feed.changes.filter(F.col("lote") == month).drop("lote")
+        batch = changes.filter(F.col("_folder") == _month_folder(F.lit(month))).drop("lote", "_folder")
         feed.merge(state, batch).write.mode("overwrite").parquet(path)
         merged = spark.read.parquet(path)
         before = merged.limit(0) if state is None else state
